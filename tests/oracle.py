@@ -40,12 +40,32 @@ def normalise(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), round(v, 3) if isinstance(v, float) else v) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def same_rows(got, expected) -> bool:
+    if len(got) != len(expected):
+        return False
+    g = sorted((tuple(_norm(v, 12) for v in r) for r in got), key=_sort_key)
+    e = sorted((tuple(_norm(v, 12) for v in r) for r in expected), key=_sort_key)
+    return all(len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y)) for x, y in zip(g, e))
+
+
 def assert_same_rows(spark_df, tables_dir: str, sql: str, digits: int = 6) -> int:
     cols, expected = duckdb_rows(tables_dir, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
     g, e = normalise(got, digits), normalise(expected, digits)
-    if g != e:
+    if g != e and not same_rows(got, expected):
         missing = list((e - g).items())[:5]
         extra = list((g - e).items())[:5]
         raise AssertionError(

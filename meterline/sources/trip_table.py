@@ -203,7 +203,13 @@ def loaded_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(_ledger(table))
 
 
-def load_batch_once(spark: SparkSession, table: str, batch_id: str, batch: DataFrame) -> bool:
+def load_batch_once(
+    spark: SparkSession,
+    table: str,
+    batch_id: str,
+    batch: DataFrame,
+    batch_column: str = BATCH_COLUMN,
+) -> bool:
     """Load one batch into ``table`` unless it is already recorded as loaded.
 
     The table is partitioned by month and then by batch, so a load writes
@@ -212,7 +218,9 @@ def load_batch_once(spark: SparkSession, table: str, batch_id: str, batch: DataF
     write, replaces that batch's partitions instead of adding to them, and
     rows of other batches are never touched. The batch is recorded in a
     ledger table kept next to the trip table only after its write has
-    committed. Returns whether the batch was written.
+    committed. ``batch_column`` names the column that carries the batch id
+    (the batch file's ``source_batch`` by default). Returns whether the
+    batch was written.
     """
     ledger = _ledger(table)
     if not spark.catalog.tableExists(ledger):
@@ -222,12 +230,12 @@ def load_batch_once(spark: SparkSession, table: str, batch_id: str, batch: DataF
     spark.catalog.refreshTable(ledger)
     if spark.table(ledger).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return False
-    rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
+    rows = batch.withColumn(batch_column, F.lit(batch_id))
     if not spark.catalog.tableExists(table):
         (
             _rebalanced(rows, PARTITION_COLUMN)
             .write.format("parquet")
-            .partitionBy(PARTITION_COLUMN, BATCH_COLUMN)
+            .partitionBy(PARTITION_COLUMN, batch_column)
             .saveAsTable(table)
         )
     else:

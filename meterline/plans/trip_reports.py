@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import hour_start, iso_weekday, minutes_between, money_sum, month_key
+from meterline.session import work_root
 from meterline.sources import files
 
 _MONTH = "strftime(tpep_pickup_datetime, '%Y-%m')"
@@ -279,6 +280,13 @@ def approx_distinct_route_hours(trips: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder (reliable
+    storage that survives a lost executor) and cut its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def route_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("trip_count"))
 
@@ -286,10 +294,11 @@ def route_counts(trips: DataFrame) -> DataFrame:
 def top_routes(trips: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` busiest zone pairs, ties kept.
 
+    The pair counts are computed once and checkpointed (one row per pair).
     The k-th largest count is found with a bounded top-k (each task keeps
     ``k`` rows); pairs at or above it, a small set, are then ranked.
     """
-    counts = route_counts(trips)
+    counts = _checkpointed(route_counts(trips))
     cutoff = counts.orderBy(F.col("trip_count").desc()).limit(k).agg(F.min("trip_count")).scalar()
     top = counts.where(F.col("trip_count") >= cutoff)
     ranked = top.withColumn("route_rank", F.rank().over(Window.orderBy(F.col("trip_count").desc())))
@@ -299,13 +308,13 @@ def top_routes(trips: DataFrame, k: int = 20) -> DataFrame:
 def heavy_hitter_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Zone pairs carrying at least ``min_share`` of all trips.
 
-    One aggregation pass: counts are partially aggregated per task, so the
-    state is bounded by the distinct pairs of a task (and spills when it
-    must); the total comes from the same scan as a scalar subquery. Shares
-    are exact.
+    One aggregation pass over the trips: counts are partially aggregated per
+    task, so the state is bounded by the distinct pairs of a task (and
+    spills when it must). The counts are checkpointed and the total is their
+    sum, so the trips are read once. Shares are exact.
     """
-    total = trips.agg(F.count(F.lit(1))).scalar()
-    counts = route_counts(trips)
+    counts = _checkpointed(route_counts(trips))
+    total = counts.agg(F.sum("trip_count")).scalar()
     return counts.where(F.col("trip_count") >= F.lit(min_share) * total).select(
         "PULocationID", "DOLocationID", (F.col("trip_count") / total).alias("share_estimate")
     )

@@ -7,6 +7,8 @@ independent of the session time zone and of ANSI mode.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time.
+
+    Built from its text, so neither the Python process's nor the session's
+    time zone can shift it (a ``datetime`` literal would pass through both).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """``numerator / denominator``, null when the denominator is 0 (never an
+    error, in ANSI mode or not)."""
+    return F.try_divide(_col(numerator), _col(denominator))
+
+
 def month_key(ts: Column | str) -> Column:
     """``yyyy-MM`` of a wall-clock timestamp; null for a null timestamp.
 

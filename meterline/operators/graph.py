@@ -65,7 +65,7 @@ def pagerank(
         )
         if i % check_every == 0 or i == max_iterations:
             new = new.checkpoint()
-            moved = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+            moved = new.agg(F.max(F.try_divide(F.abs(F.col("rank") - F.col("old")), F.col("rank")))).first()[0]
             ranks = new.drop("old")
             if moved is None or moved < tolerance:
                 break

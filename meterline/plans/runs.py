@@ -20,6 +20,7 @@ from meterline.functions.columns import (
     milli_dcu_seconds,
     parse_measure,
     run_number,
+    safe_ratio,
     usage_hours,
     usage_seconds,
     utc_date,
@@ -324,7 +325,7 @@ def regressions(runs: DataFrame, factor: float = 1.5) -> DataFrame:
         "create_time",
         "usage_seconds",
         "prev_usage_seconds",
-        (F.col("usage_seconds") / F.col("prev_usage_seconds")).alias("ratio"),
+        safe_ratio("usage_seconds", "prev_usage_seconds").alias("ratio"),
     )
 
 
@@ -338,7 +339,7 @@ def improvement_trend(runs: DataFrame) -> DataFrame:
     first = F.first("avg_seconds").over(
         Window.partitionBy("job_type").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
     )
-    return weekly.withColumn("ratio_to_first", F.col("avg_seconds") / first)
+    return weekly.withColumn("ratio_to_first", safe_ratio(F.col("avg_seconds"), first))
 
 
 def stability_by_month(runs: DataFrame) -> DataFrame:
@@ -429,7 +430,7 @@ def usage_consistency(runs: DataFrame, tolerance: float = 0.02) -> DataFrame:
     recs = recs.where(F.col("milli_dcu_seconds").isNotNull() & F.col("total_dcu_hours").isNotNull())
     h1 = F.col("milli_dcu_seconds") / 3_600_000.0
     h2 = F.col("total_dcu_hours")
-    rel = F.when((h1 == 0) & (h2 == 0), F.lit(0.0)).otherwise(F.abs(h1 - h2) / F.greatest(h1, h2))
+    rel = F.when((h1 == 0) & (h2 == 0), F.lit(0.0)).otherwise(safe_ratio(F.abs(h1 - h2), F.greatest(h1, h2)))
     return recs.withColumn("rel_diff", rel).where(F.col("rel_diff") > tolerance)
 
 

@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import hour_start, iso_weekday, minutes_between, money_sum, month_key
+from meterline.functions.columns import (
+    hour_start,
+    iso_weekday,
+    minutes_between,
+    money_sum,
+    month_key,
+    safe_ratio,
+)
 from meterline.session import work_root
 from meterline.sources import files
 
@@ -220,7 +227,7 @@ def fare_per_mile_by_ratecode(trips: DataFrame) -> DataFrame:
             money_sum("trip_distance").alias("total_miles"),
         )
     )
-    return agg.withColumn("fare_per_mile", F.col("total_fare") / F.col("total_miles"))
+    return agg.withColumn("fare_per_mile", safe_ratio("total_fare", "total_miles"))
 
 
 def tip_rate_by_payment(trips: DataFrame) -> DataFrame:
@@ -233,7 +240,7 @@ def tip_rate_by_payment(trips: DataFrame) -> DataFrame:
             money_sum("fare_amount").alias("total_fare"),
         )
     )
-    return agg.withColumn("tip_rate", F.col("total_tip") / F.col("total_fare"))
+    return agg.withColumn("tip_rate", safe_ratio("total_tip", "total_fare"))
 
 
 def tip_percentiles_by_zone(trips: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.columns import cents, floor_minutes
+from meterline.functions.columns import cents, floor_minutes, wall_time
 from meterline.session import fresh_database, scratch_path
 from meterline.sources import files
 from meterline.sources import trip_table as tt
@@ -242,7 +242,7 @@ def run_streaming_table_ingest(
 # --- hourly counts with a watermark -----------------------------------------
 
 def _epoch() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return wall_time(dt.datetime(1970, 1, 1))
 
 
 def event_time(ts_ntz: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.validation import validate
-from meterline.session import fresh_database
+from meterline.session import fresh_database, scratch_path
 from meterline.sources import files
 from meterline.sources import trip_table as tt
 
@@ -162,3 +162,36 @@ def validate_trip_batch(spark: SparkSession, tables_dir: str, database: str | No
     )
     quarantined = tt.read_table(spark, f"{db}.trips_quarantine").select(*VALIDATE_OUTPUT_COLUMNS)
     return kept.unionByName(quarantined)
+
+
+def partition_file_stats(spark: SparkSession, table: str) -> DataFrame:
+    """Files, bytes and rows of each month partition of ``table``.
+
+    Uses the scan's file metadata (path and size of the file each row comes
+    from), so no data column is read. Rows are first reduced to one per
+    file, then to one per month.
+    """
+    rows = tt.read_table(spark, table).select(
+        "month", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
+    )
+    per_file = rows.groupBy("month", "file_path").agg(
+        F.max("file_size").alias("bytes"), F.count(F.lit(1)).alias("rows")
+    )
+    return per_file.groupBy("month").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("bytes").alias("bytes"),
+        F.sum("rows").alias("rows"),
+    )
+
+
+def run_partition_file_stats(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Load all batches, then report each month partition's files, bytes and
+    rows before and after compaction (``stage`` is ``loaded`` or
+    ``compacted``), to show when a partition needs compacting."""
+    table = f"{_database(spark, database, 'partition_file_stats')}.trips"
+    load_full_table(spark, files.trip_records(spark, tables_dir), table)
+    staged = scratch_path(spark, "partition_file_stats")
+    partition_file_stats(spark, table).withColumn("stage", F.lit("loaded")).write.parquet(staged)
+    tt.compact(spark, table)
+    partition_file_stats(spark, table).withColumn("stage", F.lit("compacted")).write.mode("append").parquet(staged)
+    return spark.read.parquet(staged).select("stage", "month", "files", "bytes", "rows")

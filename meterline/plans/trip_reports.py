@@ -174,6 +174,14 @@ FROM r LEFT JOIN r p ON p.PULocationID = r.PULocationID
 """
 
 
+ZONE_PAIR_FARE_MATRIX_SQL = """
+SELECT PULocationID, DOLocationID, RatecodeID, count(*) AS trips,
+       quantile_cont(fare_amount, 0.5) AS median_fare, avg(fare_amount) AS avg_fare,
+       avg(trip_distance) AS avg_distance
+FROM trip_records WHERE fare_amount IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def hour_weekday_profile(trips: DataFrame) -> DataFrame:
     ts = F.col("tpep_pickup_datetime")
     return (
@@ -446,6 +454,22 @@ def monthly_zone_rank_change(trips: DataFrame, months=REPORT_MONTHS) -> DataFram
     return out.withColumn("rank_change", (F.col("prev_rank") - F.col("trip_rank")).cast("int"))
 
 
+def zone_pair_fare_matrix(trips: DataFrame) -> DataFrame:
+    """Reference fares per pickup zone, dropoff zone and rate code: trips with
+    a fare, their exact median fare (interpolated), mean fare and mean
+    distance. Null keys are their own values."""
+    return (
+        trips.where(F.col("fare_amount").isNotNull())
+        .groupBy("PULocationID", "DOLocationID", "RatecodeID")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.percentile("fare_amount", 0.5).alias("median_fare"),
+            F.avg("fare_amount").alias("avg_fare"),
+            F.avg("trip_distance").alias("avg_distance"),
+        )
+    )
+
+
 def _runner(fn):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(files.trip_records(spark, tables_dir))
@@ -474,3 +498,4 @@ run_payment_share_by_month = _runner(payment_share_by_month)
 run_payment_mix_pivot = _runner(payment_mix_pivot)
 run_route_pair_returns = _runner(route_pair_returns)
 run_monthly_zone_rank_change = _runner(monthly_zone_rank_change)
+run_zone_pair_fare_matrix = _runner(zone_pair_fare_matrix)

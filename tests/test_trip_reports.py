@@ -22,6 +22,7 @@ CASES = [
     (r.run_payment_mix_pivot, r.PAYMENT_MIX_PIVOT_SQL),
     (r.run_route_pair_returns, r.ROUTE_PAIR_RETURNS_SQL),
     (r.run_monthly_zone_rank_change, r.MONTHLY_ZONE_RANK_CHANGE_SQL),
+    (r.run_zone_pair_fare_matrix, r.ZONE_PAIR_FARE_MATRIX_SQL),
 ]
 
 

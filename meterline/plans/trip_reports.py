@@ -10,6 +10,8 @@ subquery rather than as a join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,12 +89,6 @@ SELECT * FROM (
 ) WHERE route_rank <= 20
 """
 
-HEAVY_HITTER_ROUTES_APPROX_SQL = """
-SELECT PULocationID, DOLocationID, count(*) / (SELECT count(*) FROM trip_records) AS share_estimate
-FROM trip_records GROUP BY 1, 2
-HAVING count(*) >= 0.001 * (SELECT count(*) FROM trip_records)
-"""
-
 AIRPORT_TRIP_SHARE_SQL = f"""
 SELECT {_MONTH} AS month, count(*) AS trips, count(*) FILTER (WHERE airport_fee > 0) AS airport_trips,
        count(*) FILTER (WHERE airport_fee > 0) / count(*) AS share
@@ -320,18 +316,39 @@ def top_routes(trips: DataFrame, k: int = 20) -> DataFrame:
     return ranked.where(F.col("route_rank") <= k).withColumn("route_rank", F.col("route_rank").cast("int"))
 
 
-def heavy_hitter_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Zone pairs carrying at least ``min_share`` of all trips.
+# Frequent-items sketch size: the sketch's error is at most 3.5 / size of all
+# trips, here about 0.0027 %, well inside the 0.01 % the shares may be off.
+HEAVY_HITTER_SKETCH_ITEMS = 131_072
 
-    One aggregation pass over the trips: counts are partially aggregated per
-    task, so the state is bounded by the distinct pairs of a task (and
-    spills when it must). The counts are checkpointed and the total is their
-    sum, so the trips are read once. Shares are exact.
+
+def heavy_hitter_routes(
+    trips: DataFrame, min_share: float = 0.001, sketch_items: int = HEAVY_HITTER_SKETCH_ITEMS
+) -> DataFrame:
+    """Zone pairs carrying at least ``min_share`` of all trips, in one pass.
+
+    A single aggregation counts the trips and feeds a frequent-items sketch
+    (``approx_top_k``) of the pairs, encoded as ``'pickup|dropoff'`` text with
+    empty text for a null zone. Each task keeps a sketch of at most
+    ``sketch_items`` entries and the sketches are merged, so memory stays
+    bounded however many trips or pairs there are. Pairs whose estimate
+    reaches ``min_share`` less the sketch's error are kept, which includes
+    every pair at or above ``min_share``.
     """
-    counts = _checkpointed(route_counts(trips))
-    total = counts.agg(F.sum("trip_count")).scalar()
-    return counts.where(F.col("trip_count") >= F.lit(min_share) * total).select(
-        "PULocationID", "DOLocationID", (F.col("trip_count") / total).alias("share_estimate")
+    error_share = 3.5 / sketch_items
+    floor_share = min_share - error_share
+    k = int(math.ceil(1.0 / floor_share)) + 1
+    pu = F.coalesce(F.col("PULocationID").cast("string"), F.lit(""))
+    do = F.coalesce(F.col("DOLocationID").cast("string"), F.lit(""))
+    sketch = trips.select(F.concat_ws("|", pu, do).alias("pair")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(pair, {k}, {sketch_items})").alias("top"),
+    )
+    items = sketch.select("n", F.explode("top").alias("t"))
+    parts = F.split(F.col("t.item"), r"\|")
+    return items.where(F.col("t.count") >= F.lit(floor_share) * F.col("n")).select(
+        F.element_at(parts, 1).try_cast("long").alias("PULocationID"),
+        F.element_at(parts, 2).try_cast("long").alias("DOLocationID"),
+        (F.col("t.count") / F.col("n")).alias("share_estimate"),
     )
 
 

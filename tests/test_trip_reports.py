@@ -12,7 +12,6 @@ CASES = [
     (r.run_tip_rate_by_payment, r.TIP_RATE_BY_PAYMENT_SQL),
     (r.run_tip_percentiles_by_zone, r.TIP_PERCENTILES_BY_ZONE_SQL),
     (r.run_top_routes, r.TOP_ROUTES_SQL),
-    (r.run_heavy_hitter_routes_approx, r.HEAVY_HITTER_ROUTES_APPROX_SQL),
     (r.run_airport_trip_share, r.AIRPORT_TRIP_SHARE_SQL),
     (r.run_vendor_monthly_summary, r.VENDOR_MONTHLY_SUMMARY_SQL),
     (r.run_passenger_count_distribution, r.PASSENGER_COUNT_DISTRIBUTION_SQL),
@@ -67,3 +66,23 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     assert len(got) == len(exact)
     for month, n in exact:
         assert abs(got[month] - n) <= 0.05 * n, (month, got[month], n)
+
+
+def test_heavy_hitters_band(spark, sf001):
+    """Every pair with share >= 0.001 is present, none below 0.0009, and each
+    estimate is within 0.0001 of the true share."""
+    rows = r.run_heavy_hitter_routes_approx(spark, sf001).collect()
+    got = {(x.PULocationID, x.DOLocationID): x.share_estimate for x in rows}
+    assert len(got) == len(rows)
+    _, exact = duckdb_rows(
+        sf001,
+        "SELECT PULocationID, DOLocationID, count(*) / (SELECT count(*) FROM trip_records) "
+        "FROM trip_records GROUP BY 1, 2",
+    )
+    share = {(a, b): s for a, b, s in exact}
+    for pair, s in share.items():
+        if s >= 0.001:
+            assert pair in got, pair
+    for pair, est in got.items():
+        assert share[pair] >= 0.0009, pair
+        assert abs(est - share[pair]) <= 0.0001, pair

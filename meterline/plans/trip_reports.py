@@ -472,7 +472,7 @@ def monthly_zone_rank_change(trips: DataFrame, months=REPORT_MONTHS) -> DataFram
 
 
 def zone_pair_fare_matrix(trips: DataFrame) -> DataFrame:
-    """Reference fares per pickup zone, dropoff zone and rate code: trips with
+    """Typical fares per pickup zone, dropoff zone and rate code: trips with
     a fare, their exact median fare (interpolated), mean fare and mean
     distance. Null keys are their own values."""
     return (

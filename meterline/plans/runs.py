@@ -198,6 +198,23 @@ WHERE abs(l.duration_seconds - r.duration_seconds) > 1e-6 OR abs(l.total_dcu_hou
 """
 
 
+TRIP_VOLUME_BY_RUN_DAY_SQL = f"""
+WITH u AS (
+    SELECT CAST(timezone('UTC', create_time) AS DATE) AS run_day, job_type, count(*) AS runs,
+           avg(u) AS avg_usage_seconds
+    FROM {_SUCCEEDED_SQL} WHERE job_type IN {_ANALYTIC_SQL} GROUP BY 1, 2
+), d AS (
+    SELECT CAST(tpep_pickup_datetime AS DATE) AS day, count(*) AS n FROM trip_records
+    WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
+), s AS (
+    SELECT u.*, coalesce((SELECT sum(n) FROM d WHERE d.day <= u.run_day), 0) AS table_trips FROM u
+)
+SELECT run_day, job_type, runs, avg_usage_seconds, CAST(table_trips AS BIGINT) AS table_trips,
+       CASE WHEN table_trips > 0 THEN avg_usage_seconds / (table_trips / 1e6) END AS seconds_per_million_trips
+FROM s
+"""
+
+
 # --- record and log derivations ---------------------------------------------
 
 

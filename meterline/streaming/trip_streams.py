@@ -37,6 +37,19 @@ FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2
 """
 
 
+# Hourly zone counts that a single micro-batch over all trips finalises: the
+# hours that end at or before the watermark (latest pickup less two hours).
+LATE_TRIP_WINDOWS_ONE_BATCH_SQL = """
+WITH h AS (
+    SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS trip_count,
+           CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_revenue
+    FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM h
+WHERE hour_start + INTERVAL 1 HOUR <= (SELECT max(tpep_pickup_datetime) FROM trip_records) - INTERVAL 2 HOUR
+"""
+
+
 def file_source_path(path: str) -> str:
     """A path the streaming file source accepts for ``path``.
 

@@ -106,6 +106,20 @@ def test_forecast_is_trailing_mean(spark, sf0001):
 
 
 def test_daily_batch_run_writes_every_job_each_day(spark, sf0001):
+    from meterline.plans import trip_jobs
+    from oracle import assert_same_rows
+
     report = daily.run_daily_batch_run(spark, sf0001).collect()
     assert len(report) == 4 * len(daily.ANALYTIC_JOBS)
     assert all(r.rows_written > 0 for r in report)
+    folders = {(r.run_date.day, r.job_type): r.output_path for r in report}
+    month = "strftime(tpep_pickup_datetime, '%Y-%m')"
+    # Day 1 sees only the first batch; day 4 every batch except month 2023-01.
+    day1 = trip_jobs.REVENUE_BY_ZONE_PAYMENT_SQL.replace(
+        "FROM trip_records", "FROM trip_records WHERE source_batch = '2023-01'"
+    )
+    day4 = trip_jobs.REVENUE_BY_ZONE_PAYMENT_SQL.replace(
+        "FROM trip_records", f"FROM trip_records WHERE {month} IS DISTINCT FROM '2023-01'"
+    )
+    assert_same_rows(spark.read.parquet(folders[(1, "zone_revenue")]), sf0001, day1)
+    assert_same_rows(spark.read.parquet(folders[(4, "zone_revenue")]), sf0001, day4)

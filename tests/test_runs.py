@@ -21,6 +21,7 @@ CASES = [
     (r.run_runs_per_day, r.RUNS_PER_DAY_SQL),
     (r.run_usage_log_reconciliation, r.USAGE_LOG_RECONCILIATION_SQL),
     (r.run_job_duration_trend, r.JOB_DURATION_TREND_SQL),
+    (r.run_trip_volume_by_run_day, r.TRIP_VOLUME_BY_RUN_DAY_SQL),
 ]
 
 

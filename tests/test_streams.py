@@ -13,6 +13,7 @@ CASES = [
     (ts.run_streaming_revenue_by_zone_payment, trip_jobs.REVENUE_BY_ZONE_PAYMENT_SQL),
     (ts.run_streaming_dedupe_trips, quality.DEDUPE_TRIP_ROWS_SQL),
     (ts.run_streaming_table_ingest, table_jobs.IDEMPOTENT_BATCH_LOAD_SQL),
+    (ts.run_streaming_late_trip_windows, ts.LATE_TRIP_WINDOWS_ONE_BATCH_SQL),
 ]
 
 

@@ -29,6 +29,7 @@ from meterline.functions.columns import (
 )
 from meterline.session import fresh_database, scratch_path
 from meterline.sources import files
+from meterline.sources import trip_table as tt
 
 # Job types of the four analytic jobs; only these are logged.
 ANALYTIC_JOB_TYPES = ["trip_enrich", "zone_revenue", "payment_tips", "zone_running_fare"]
@@ -248,10 +249,11 @@ def parse_log(log: DataFrame) -> DataFrame:
     outside the known set (shifted lines land here), ``bad_number`` when a
     measure is not a finite decimal.
     """
-    dur, hrs = parse_measure("duration_seconds"), parse_measure("total_dcu_hours")
+    dur = parse_measure(F.col("duration_seconds").cast("string"))
+    hrs = parse_measure(F.col("total_dcu_hours").cast("string"))
     is_header = None
     for c in files.RUN_LOG_COLUMNS:
-        cond = F.col(c).eqNullSafe(F.lit(c))
+        cond = F.col(c).cast("string").eqNullSafe(F.lit(c))
         is_header = cond if is_header is None else is_header & cond
     reason = (
         F.when(is_header, F.lit("header"))
@@ -581,13 +583,25 @@ def run_missing_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_jobs(files.job_runs(spark, tables_dir))
 
 
+def upsert_log_table(spark: SparkSession, log_table: str, runs: DataFrame) -> None:
+    """Merge record usage into a usage-log table and rewrite it atomically:
+    the merged rows are written to new files and the table switches to them
+    in one catalog update. Lines of other batches are kept; running it again
+    with the same records changes nothing."""
+    merged = upsert_log(runs, spark.table(log_table))
+    tt.replace_rows(spark, log_table, merged)
+
+
 def run_run_log_upsert(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
-    """Merge record usage into the log and rewrite the log table in one
-    overwrite; returns the merged table read back."""
+    """Load the usage log into a typed log table (measures that do not parse
+    become null), merge the job records' usage into it, and return the
+    table read back."""
     db = database or fresh_database(spark, "run_log_upsert")
-    merged = upsert_log(files.job_runs(spark, tables_dir), files.usage_log(spark, tables_dir))
-    merged.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.usage_log")
-    return spark.table(f"{db}.usage_log")
+    table = f"{db}.usage_log"
+    typed = parse_log(files.usage_log(spark, tables_dir)).drop("reject_reason")
+    typed.write.mode("overwrite").format("parquet").saveAsTable(table)
+    upsert_log_table(spark, table, files.job_runs(spark, tables_dir))
+    return tt.read_table(spark, table).select(*files.RUN_LOG_COLUMNS)
 
 
 def run_run_metrics_incremental(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:

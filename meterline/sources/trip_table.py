@@ -141,43 +141,61 @@ def reload_month(spark: SparkSession, table: str, batch: DataFrame, month: str)
     spark.catalog.refreshTable(table)
 
 
-def compact(spark: SparkSession, table: str, target_file_bytes: int = 256 * 1024 * 1024) -> None:
-    """Rewrite each month partition into a few large files.
-
-    The table's rows are written once, rebalanced by month so that a large
-    month is split into roughly ``target_file_bytes`` pieces and small ones
-    share a task, to a new folder. Each partition is then pointed at its new
-    files with one catalog update, so a reader sees either the old files or
-    the new ones, never a mix. The old files are left in place for readers
-    that are still running.
+def replace_rows(spark: SparkSession, table: str, rows: DataFrame, target_file_bytes: int | None = None) -> None:
+    """Replace the rows of ``table`` by ``rows`` without readers ever seeing a
+    partial state.
+
+    ``rows`` (which may read the table itself) is written once to a new
+    folder under the work folder, laid out like the table. The table, or for
+    a partitioned table each partition, is then pointed at its new files
+    with one catalog update, so a reader sees either the old files or the
+    new ones. Every partition of ``rows`` must already exist in the table;
+    old files are left in place for readers still running.
+    ``target_file_bytes`` sets the adaptive partition size, and so the size
+    of the new files.
     """
     spark.catalog.refreshTable(table)
-    staging = scratch_path(spark, "compact")
-    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_file_bytes))
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    staging = scratch_path(spark, "rewrite")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    previous = spark.conf.get(key, None)
+    if target_file_bytes is not None:
+        spark.conf.set(key, str(target_file_bytes))
     try:
-        (
-            _rebalanced(spark.table(table), PARTITION_COLUMN)
-            .write.mode("overwrite")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(staging)
-        )
+        target = spark.table(table).schema
+        out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+        if parts:
+            _rebalanced(out, *parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
+        else:
+            out.hint("rebalance").write.mode("overwrite").parquet(staging)
     finally:
         if previous is None:
-            spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+            spark.conf.unset(key)
         else:
-            spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        spec = row[0]  # e.g. 'month=2023-01'; one small row per partition
-        folder = f"{staging}/{spec}"
-        value = spec.split("=", 1)[1]
-        spark.sql(
-            f"ALTER TABLE {table} PARTITION ({PARTITION_COLUMN} = {_partition_literal(value)}) "
-            f"SET LOCATION '{folder}'"
-        )
+            spark.conf.set(key, previous)
+    if not parts:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{staging}'")
+    else:
+        # One small row per partition of the table (catalog metadata).
+        for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+            spec = row[0]
+            values = [kv.split("=", 1) for kv in spec.split("/")]
+            clause = ", ".join(f"{k} = {_partition_literal(v)}" for k, v in values)
+            spark.sql(f"ALTER TABLE {table} PARTITION ({clause}) SET LOCATION '{staging}/{spec}'")
     spark.catalog.refreshTable(table)
 
 
+def compact(spark: SparkSession, table: str, target_file_bytes: int = 256 * 1024 * 1024) -> None:
+    """Rewrite each partition into a few large files without changing its rows.
+
+    The rows are written once, rebalanced by partition so that a large
+    month is split into roughly ``target_file_bytes`` pieces and small ones
+    share a task; each partition then switches to its new files in one
+    catalog update (:func:`replace_rows`).
+    """
+    replace_rows(spark, table, spark.table(table), target_file_bytes)
+
+
 def _partition_literal(value: str) -> str:
     if value == "__HIVE_DEFAULT_PARTITION__":
         return "NULL"

@@ -30,3 +30,27 @@ CASES = [
 def test_run_job_matches_duckdb(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     assert assert_same_rows(job(spark, tables), tables, sql) >= 0
+
+
+def test_upsert_twice_changes_nothing(spark, sf001):
+    from meterline.session import fresh_database
+    from oracle import same_rows
+
+    db = fresh_database(spark, "upsert_twice")
+    first = r.run_run_log_upsert(spark, sf001, database=db)
+    once = [tuple(x) for x in first.collect()]
+    r.upsert_log_table(spark, f"{db}.usage_log", r.files.job_runs(spark, sf001))
+    twice = [tuple(x) for x in r.tt.read_table(spark, f"{db}.usage_log").select(*r.files.RUN_LOG_COLUMNS).collect()]
+    assert same_rows(once, twice)
+
+
+def test_incremental_second_run_appends_nothing(spark, sf001):
+    from meterline.session import scratch_path
+
+    log = scratch_path(spark, "incremental_log")
+    r.files.append_run_log(r.files.usage_log(spark, sf001), log)
+    first = r.run_run_metrics_incremental(spark, sf001, log_path=log).count()
+    lines = r.files.read_run_log(spark, log, typed=False).count()
+    second = r.run_run_metrics_incremental(spark, sf001, log_path=log).count()
+    assert first > 0 and second == 0
+    assert r.files.read_run_log(spark, log, typed=False).count() == lines

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,14 +75,25 @@ def run_day(
     output_root: str,
     log_path: str,
 ) -> list[tuple[str, str]]:
-    """One day of the workflow. Returns the (job type, output folder) pairs."""
+    """One day of the workflow. Returns the (job type, output folder) pairs.
+
+    The four analytic jobs read the same table state and are independent,
+    so they are submitted together as concurrent Spark jobs (one thread
+    each only starts a job; the work runs on the cluster) and share the
+    cluster's executors.
+    """
     apply_change(spark, trips, table, change)
     current = tt.read_table(spark, table)
-    written = []
-    for job_type, job in ANALYTIC_JOBS.items():
-        folder = f"{output_root}/{job_type}/{run_date.isoformat()}"
-        files.write_parquet(job(current, zones), folder)
-        written.append((job_type, folder))
+    written = [
+        (job_type, f"{output_root}/{job_type}/{run_date.isoformat()}") for job_type in ANALYTIC_JOBS
+    ]
+    with ThreadPoolExecutor(max_workers=len(written)) as pool:
+        futures = [
+            pool.submit(files.write_parquet, ANALYTIC_JOBS[job_type](current, zones), folder)
+            for job_type, folder in written
+        ]
+        for future in futures:
+            future.result()
     todays = job_records.where(run_number("run_id") == day_number)
     files.append_run_log(runs.log_rows(todays), log_path)
     return written

@@ -44,7 +44,11 @@ def monthly_batch(trips: DataFrame, batch_id: str) -> DataFrame:
 
 
 def _database(spark: SparkSession, database: str | None, label: str) -> str:
-    return database or fresh_database(spark, label)
+    """The given database (created when missing) or a new one for this run."""
+    if database is None:
+        return fresh_database(spark, label)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    return database
 
 
 def _read_back(spark: SparkSession, table: str) -> DataFrame:

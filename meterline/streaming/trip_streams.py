@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from meterline.functions.columns import cents, floor_minutes, wall_time
 from meterline.session import fresh_database, scratch_path
@@ -312,8 +313,10 @@ def run_streaming_late_trip_windows(
     cols = ["PULocationID", "hour_start", "trip_count", "total_revenue"]
     try:
         return read_sink_rows(spark, sink, cols)
-    except Exception:
-        # No hour was finalised: return the empty result with its schema.
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No micro-batch ran (no input files): the result is empty.
         empty = "PULocationID bigint, hour_start timestamp_ntz, trip_count bigint, total_revenue double"
         return spark.createDataFrame([], empty)
 

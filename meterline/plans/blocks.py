@@ -20,7 +20,7 @@ from meterline.functions.columns import (
 )
 from meterline.plans import runs
 from meterline.plans.table_jobs import TABLE_COLUMNS, load_full_table
-from meterline.session import fresh_database, scratch_path
+from meterline.session import database_for, scratch_path
 from meterline.sources import files
 from meterline.sources import trip_table as tt
 
@@ -61,7 +61,7 @@ def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_table(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """The current state of the partitioned trip table, all partitions, after
     loading every batch."""
-    table = f"{database or fresh_database(spark, 'scan_table')}.trips"
+    table = f"{database_for(spark, database, 'scan_table')}.trips"
     load_full_table(spark, files.trip_records(spark, tables_dir), table)
     return tt.read_table(spark, table).select(*TABLE_COLUMNS)
 

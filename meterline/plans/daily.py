@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from meterline.functions.columns import run_number
 from meterline.plans import runs, trip_jobs
 from meterline.plans.table_jobs import monthly_batch
-from meterline.session import fresh_database, scratch_path
+from meterline.session import database_for, scratch_path
 from meterline.sources import files
 from meterline.sources import trip_table as tt
 
@@ -114,7 +114,7 @@ def daily_batch_run(
     Returns one row per (day, job) with its output folder and the number of
     rows it wrote, counted by Spark from the written files.
     """
-    table = f"{database or fresh_database(spark, 'daily_batch_run')}.trips"
+    table = f"{database_for(spark, database, 'daily_batch_run')}.trips"
     output_root = output_root or scratch_path(spark, "daily_outputs")
     log_path = log_path or scratch_path(spark, "usage_log")
     trips = files.trip_records(spark, tables_dir)

@@ -27,7 +27,7 @@ from meterline.functions.columns import (
     utc_month,
     week_monday,
 )
-from meterline.session import fresh_database, scratch_path
+from meterline.session import database_for, scratch_path
 from meterline.sources import files
 from meterline.sources import trip_table as tt
 
@@ -543,7 +543,7 @@ def run_job_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_run_log_parse(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Write valid lines to a typed log table and rejected lines to a
     quarantine table; return both read back."""
-    db = database or fresh_database(spark, "run_log_parse")
+    db = database_for(spark, database, "run_log_parse")
     parsed = parse_log(files.usage_log(spark, tables_dir))
     parsed.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").format(
         "parquet"
@@ -596,7 +596,7 @@ def run_run_log_upsert(spark: SparkSession, tables_dir: str, database: str | Non
     """Load the usage log into a typed log table (measures that do not parse
     become null), merge the job records' usage into it, and return the
     table read back."""
-    db = database or fresh_database(spark, "run_log_upsert")
+    db = database_for(spark, database, "run_log_upsert")
     table = f"{db}.usage_log"
     typed = parse_log(files.usage_log(spark, tables_dir)).drop("reject_reason")
     typed.write.mode("overwrite").format("parquet").saveAsTable(table)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.validation import validate
-from meterline.session import fresh_database, scratch_path
+from meterline.session import database_for, scratch_path
 from meterline.sources import files
 from meterline.sources import trip_table as tt
 
@@ -44,11 +44,7 @@ def monthly_batch(trips: DataFrame, batch_id: str) -> DataFrame:
 
 
 def _database(spark: SparkSession, database: str | None, label: str) -> str:
-    """The given database (created when missing) or a new one for this run."""
-    if database is None:
-        return fresh_database(spark, label)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    return database
+    return database_for(spark, database, label)
 
 
 def _read_back(spark: SparkSession, table: str) -> DataFrame:

@@ -51,6 +51,14 @@ def fresh_database(spark: SparkSession, label: str) -> str:
     return name
 
 
+def database_for(spark: SparkSession, database: str | None, label: str) -> str:
+    """The given database (created when missing) or a new one for this run."""
+    if database is None:
+        return fresh_database(spark, label)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    return database
+
+
 def _safe(label: str) -> str:
     return re.sub(r"[^A-Za-z0-9_]", "_", label)
 

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from meterline.functions.columns import cents, floor_minutes, wall_time
-from meterline.session import fresh_database, scratch_path
+from meterline.session import database_for, scratch_path
 from meterline.sources import files
 from meterline.sources import trip_table as tt
 
@@ -246,7 +246,7 @@ def start_table_ingest(stream: DataFrame, table: str, checkpoint: str) -> Stream
 def run_streaming_table_ingest(
     spark: SparkSession, tables_dir: str, database: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    table = f"{database or fresh_database(spark, 'streaming_table_ingest')}.trips"
+    table = f"{database_for(spark, database, 'streaming_table_ingest')}.trips"
     checkpoint = checkpoint or scratch_path(spark, "stream_ingest_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
     _run_to_end(start_table_ingest(stream, table, checkpoint))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.plans import quality, table_jobs, trip_jobs
+from meterline.session import fresh_database
 from meterline.streaming import trip_streams as ts
 from oracle import assert_same_rows
 
@@ -46,6 +47,8 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001, landing):
     incoming = tempfile.mkdtemp(prefix="incoming-", dir=root)
     sink, ck = f"{root}/sink", f"{root}/ck"
     ded_sink, ded_ck = f"{root}/dsink", f"{root}/dck"
+    ingest_ck = f"{root}/ick"
+    table = f"{fresh_database(spark, 'restart_ingest')}.trips"
     half = len(folders) // 2
     for f in folders[:half]:
         _land(spark, staged, f, incoming)
@@ -56,15 +59,20 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001, landing):
 
     ts._run_to_end(ts.start_windowed_counts(stream(), sink, ck))
     ts._run_to_end(ts.start_dedupe(stream(), ded_sink, ded_ck))
+    ts._run_to_end(ts.start_table_ingest(stream(), table, ingest_ck))
     for f in folders[half:]:
         _land(spark, staged, f, incoming)
     ts._run_to_end(ts.start_windowed_counts(stream(), sink, ck))
     ts._run_to_end(ts.start_dedupe(stream(), ded_sink, ded_ck))
+    ts._run_to_end(ts.start_table_ingest(stream(), table, ingest_ck))
     # A third start with nothing new must change nothing.
+    ts._run_to_end(ts.start_table_ingest(stream(), table, ingest_ck))
     ts._run_to_end(ts.start_windowed_counts(stream(), sink, ck))
     assert_same_rows(ts.read_windowed_counts(spark, sink), sf0001, ts.STREAMING_TRIP_COUNTS_SQL)
     got = ts.read_sink_rows(spark, ded_sink, ts.files.TRIP_COLUMNS)
     assert_same_rows(got, sf0001, quality.DEDUPE_TRIP_ROWS_SQL)
+    ingested = ts.tt.read_table(spark, table).select(*ts.files.TRIP_COLUMNS, "month")
+    assert_same_rows(ingested, sf0001, table_jobs.IDEMPOTENT_BATCH_LOAD_SQL)
 
 
 def test_late_windows_produce_closed_hours(spark, sf0001):

@@ -262,11 +262,14 @@ def tip_percentiles_by_zone(trips: DataFrame) -> DataFrame:
     )
 
 
-def approx_fare_quantiles_by_zone(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_fare_quantiles_by_zone(trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median, 90th and 99th percentile fare per zone from a mergeable sketch.
 
     ``percentile_approx`` keeps a bounded summary per group and task; its
-    rank error is at most ``trips / accuracy``, well inside one percent.
+    rank error is at most ``trips / accuracy`` (0.1 %), ten times inside one
+    percent. The summary size grows with ``accuracy``, and a hot zone's
+    reducer merges one summary per map task, so the accuracy is kept no
+    higher than the answer needs.
     """
     q = F.percentile_approx("fare_amount", [0.5, 0.9, 0.99], accuracy)
     agg = (
@@ -316,39 +319,53 @@ def top_routes(trips: DataFrame, k: int = 20) -> DataFrame:
     return ranked.where(F.col("route_rank") <= k).withColumn("route_rank", F.col("route_rank").cast("int"))
 
 
-# Frequent-items sketch size: the sketch's error is at most 3.5 / size of all
-# trips, here about 0.0027 %, well inside the 0.01 % the shares may be off.
+# Frequent-items sketch size: the sketch's error is at most 3.5 / size of the
+# trips it sees, here about 0.0027 %, well inside the 0.01 % the shares may
+# be off.
 HEAVY_HITTER_SKETCH_ITEMS = 131_072
+# Pairs are hashed into this many buckets, each with its own sketch, so the
+# sketches are merged by many tasks instead of one.
+HEAVY_HITTER_BUCKETS = 64
 
 
 def heavy_hitter_routes(
-    trips: DataFrame, min_share: float = 0.001, sketch_items: int = HEAVY_HITTER_SKETCH_ITEMS
+    trips: DataFrame,
+    min_share: float = 0.001,
+    sketch_items: int = HEAVY_HITTER_SKETCH_ITEMS,
+    buckets: int = HEAVY_HITTER_BUCKETS,
 ) -> DataFrame:
     """Zone pairs carrying at least ``min_share`` of all trips, in one pass.
 
-    A single aggregation counts the trips and feeds a frequent-items sketch
-    (``approx_top_k``) of the pairs, encoded as ``'pickup|dropoff'`` text with
-    empty text for a null zone. Each task keeps a sketch of at most
-    ``sketch_items`` entries and the sketches are merged, so memory stays
-    bounded however many trips or pairs there are. Pairs whose estimate
-    reaches ``min_share`` less the sketch's error are kept, which includes
-    every pair at or above ``min_share``.
+    Pairs are encoded as ``'pickup|dropoff'`` text (empty text for a null
+    zone) and hashed into ``buckets``; one aggregation per bucket counts its
+    trips and feeds a frequent-items sketch (``approx_top_k``) of at most
+    ``sketch_items`` entries. A pair's trips all fall in one bucket, so its
+    estimate is as good as a single sketch's, while the sketches of the map
+    tasks are merged in parallel, one bucket per task. Memory stays bounded
+    however many trips or pairs there are. The total is the sum of the
+    bucket counts; pairs whose estimate reaches ``min_share`` less the
+    sketch's error are kept, which includes every pair at or above it.
     """
     error_share = 3.5 / sketch_items
     floor_share = min_share - error_share
     k = int(math.ceil(1.0 / floor_share)) + 1
     pu = F.coalesce(F.col("PULocationID").cast("string"), F.lit(""))
     do = F.coalesce(F.col("DOLocationID").cast("string"), F.lit(""))
-    sketch = trips.select(F.concat_ws("|", pu, do).alias("pair")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(pair, {k}, {sketch_items})").alias("top"),
+    pair = F.concat_ws("|", pu, do)
+    sketches = (
+        trips.select(pair.alias("pair"))
+        .groupBy(F.pmod(F.xxhash64("pair"), F.lit(buckets)).alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(pair, {k}, {sketch_items})").alias("top"))
     )
-    items = sketch.select("n", F.explode("top").alias("t"))
+    # The total is summed over the bucket rows (one per bucket) before the
+    # sketches are exploded into items.
+    totals = sketches.select(F.sum("n").over(Window.partitionBy()).alias("total"), "top")
+    items = totals.select("total", F.explode("top").alias("t"))
     parts = F.split(F.col("t.item"), r"\|")
-    return items.where(F.col("t.count") >= F.lit(floor_share) * F.col("n")).select(
+    return items.where(F.col("t.count") >= F.lit(floor_share) * F.col("total")).select(
         F.element_at(parts, 1).try_cast("long").alias("PULocationID"),
         F.element_at(parts, 2).try_cast("long").alias("DOLocationID"),
-        (F.col("t.count") / F.col("n")).alias("share_estimate"),
+        (F.col("t.count") / F.col("total")).alias("share_estimate"),
     )
 
 

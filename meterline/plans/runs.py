@@ -27,6 +27,7 @@ from meterline.functions.columns import (
     utc_month,
     week_monday,
 )
+from meterline.operators.aggregates import exact_percentiles
 from meterline.session import database_for, scratch_path
 from meterline.sources import files
 from meterline.sources import trip_table as tt
@@ -321,13 +322,14 @@ def cost_by_job_type(runs: DataFrame) -> DataFrame:
 
 
 def duration_stats_by_job(runs: DataFrame) -> DataFrame:
-    return _succeeded_usage(runs).groupBy("job_type").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.min("usage_seconds").alias("min_seconds"),
-        F.avg("usage_seconds").alias("avg_seconds"),
-        F.percentile("usage_seconds", 0.5).alias("median_seconds"),
-        F.max("usage_seconds").alias("max_seconds"),
+    """Usage of successful runs per job type: count, min, mean, exact median
+    and max, read from per-(job type, usage) counts so each job type is
+    spread over many reducers."""
+    stats = exact_percentiles(
+        _succeeded_usage(runs), ["job_type"], "usage_seconds", {"median_seconds": 0.5}, count_name="runs",
+        mean_name="avg_seconds", max_name="max_seconds", min_name="min_seconds",
     )
+    return stats.select("job_type", "runs", "min_seconds", "avg_seconds", "median_seconds", "max_seconds")
 
 
 def regressions(runs: DataFrame, factor: float = 1.5) -> DataFrame:

@@ -23,6 +23,7 @@ from meterline.functions.columns import (
     month_key,
     safe_ratio,
 )
+from meterline.operators.aggregates import exact_percentiles
 from meterline.session import work_root
 from meterline.sources import files
 
@@ -190,23 +191,19 @@ def hour_weekday_profile(trips: DataFrame) -> DataFrame:
 def trip_duration_stats(trips: DataFrame) -> DataFrame:
     """Trip minutes per pickup zone; the median is exact, interpolated.
 
-    The exact percentile keeps a value-frequency map per group, merged
-    across tasks, so its memory grows with the distinct durations of a zone
-    (whole seconds), not with its trip count.
+    Trips are counted per (zone, duration) first, so a hot zone is spread
+    over many reducers; count, mean, median and maximum are then read from
+    those counts (:func:`meterline.operators.aggregates.exact_percentiles`).
     """
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    d = minutes_between(pickup, dropoff)
-    return (
-        trips.where(pickup.isNotNull() & dropoff.isNotNull() & (dropoff >= pickup))
-        .select("PULocationID", d.alias("d"))
-        .groupBy("PULocationID")
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.avg("d").alias("avg_minutes"),
-            F.percentile("d", 0.5).alias("median_minutes"),
-            F.max("d").alias("max_minutes"),
-        )
+    rows = trips.where(pickup.isNotNull() & dropoff.isNotNull() & (dropoff >= pickup)).select(
+        "PULocationID", minutes_between(pickup, dropoff).alias("d")
+    )
+    stats = exact_percentiles(
+        rows, ["PULocationID"], "d", {"median_minutes": 0.5}, count_name="trips",
+        mean_name="avg_minutes", max_name="max_minutes",
     )
+    return stats.select("PULocationID", "trips", "avg_minutes", "median_minutes", "max_minutes")
 
 
 def avg_speed_by_hour(trips: DataFrame, max_miles: float = 100.0) -> DataFrame:
@@ -248,17 +245,11 @@ def tip_rate_by_payment(trips: DataFrame) -> DataFrame:
 
 
 def tip_percentiles_by_zone(trips: DataFrame) -> DataFrame:
-    """Exact, interpolated tip percentiles of card-paid trips per pickup zone."""
-    pct = F.percentile("tip_amount", [0.25, 0.5, 0.75, 0.9])
-    agg = (
-        trips.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull())
-        .groupBy("PULocationID")
-        .agg(F.count(F.lit(1)).alias("trips"), pct.alias("p"))
-    )
-    return agg.select(
-        "PULocationID",
-        "trips",
-        *[F.col("p")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90"])],
+    """Exact, interpolated tip percentiles of card-paid trips per pickup zone,
+    read from per-(zone, tip) counts so a hot zone is spread over reducers."""
+    card = trips.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull())
+    return exact_percentiles(
+        card, ["PULocationID"], "tip_amount", {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}, count_name="trips"
     )
 
 
@@ -491,16 +482,12 @@ def monthly_zone_rank_change(trips: DataFrame, months=REPORT_MONTHS) -> DataFram
 def zone_pair_fare_matrix(trips: DataFrame) -> DataFrame:
     """Typical fares per pickup zone, dropoff zone and rate code: trips with
     a fare, their exact median fare (interpolated), mean fare and mean
-    distance. Null keys are their own values."""
-    return (
-        trips.where(F.col("fare_amount").isNotNull())
-        .groupBy("PULocationID", "DOLocationID", "RatecodeID")
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.percentile("fare_amount", 0.5).alias("median_fare"),
-            F.avg("fare_amount").alias("avg_fare"),
-            F.avg("trip_distance").alias("avg_distance"),
-        )
+    distance, all from one pass. Null keys are their own values."""
+    keys = ["PULocationID", "DOLocationID", "RatecodeID"]
+    fares = trips.where(F.col("fare_amount").isNotNull())
+    return exact_percentiles(
+        fares, keys, "fare_amount", {"median_fare": 0.5}, count_name="trips", mean_name="avg_fare",
+        extra_means={"avg_distance": "trip_distance"},
     )
 
 

@@ -87,3 +87,33 @@ def test_sessions_match_brute_force(spark, rows, gap_minutes):
         if start is not None:
             want.append((key is None, key or 0, start, times[-1], count))
     assert got == sorted(want)
+
+
+@SLOW
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from([1, 2, None]), st.one_of(st.none(), st.integers(-20, 20).map(float))),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_exact_percentiles_match_numpy(spark, rows):
+    import numpy as np
+
+    from meterline.operators.aggregates import exact_percentiles
+
+    df = spark.createDataFrame(rows, "k bigint, v double")
+    ps = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    got = {r.k: r for r in exact_percentiles(df, ["k"], "v", ps, mean_name="m", max_name="hi", min_name="lo").collect()}
+    groups = {}
+    for k, v in rows:
+        if v is not None:
+            groups.setdefault(k, []).append(v)
+    assert set(got) == set(groups)
+    for k, values in groups.items():
+        r = got[k]
+        assert r.n == len(values)
+        for name, p in ps.items():
+            assert abs(getattr(r, name) - float(np.percentile(values, p * 100))) < 1e-9
+        assert abs(r.m - float(np.mean(values))) < 1e-9
+        assert (r.lo, r.hi) == (min(values), max(values))

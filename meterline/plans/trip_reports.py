@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import (
@@ -398,18 +398,19 @@ def store_and_forward_share(trips: DataFrame) -> DataFrame:
     return agg.withColumn("flagged_share", F.when(known > 0, F.col("flagged") / known))
 
 
-# Distance bands in miles: (label, lower bound inclusive); 'zero' is <= 0.
-DISTANCE_BANDS = [("0-1", 0.0), ("1-2", 1.0), ("2-5", 2.0), ("5-10", 5.0), ("10-20", 10.0),
-                  ("20-50", 20.0), ("50-100", 50.0), ("100+", 100.0)]
+# Distance bands in miles: label and upper bound (exclusive); each band starts
+# where the previous one ends. 'zero' is 0 or below, '100+' is 100 and above.
+DISTANCE_BANDS = [("0-1", 1.0), ("1-2", 2.0), ("2-5", 5.0), ("5-10", 10.0), ("10-20", 20.0),
+                  ("20-50", 50.0), ("50-100", 100.0)]
 
 
-def distance_band(distance: str = "trip_distance"):
+def distance_band(distance: str = "trip_distance") -> Column:
+    """The distance band label of a trip; null for a null distance."""
     d = F.col(distance)
-    expr = F.when(d <= 0, F.lit("zero"))
-    for i, (label, _low) in enumerate(DISTANCE_BANDS):
-        upper = DISTANCE_BANDS[i + 1][1] if i + 1 < len(DISTANCE_BANDS) else None
-        expr = expr.when(d < upper, F.lit(label)) if upper is not None else expr.when(d >= _low, F.lit(label))
-    return expr
+    band = F.when(d <= 0, F.lit("zero"))
+    for label, upper in DISTANCE_BANDS:
+        band = band.when(d < upper, F.lit(label))
+    return band.when(d >= DISTANCE_BANDS[-1][1], F.lit("100+"))
 
 
 def distance_histogram(trips: DataFrame) -> DataFrame:

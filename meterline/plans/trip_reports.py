@@ -273,23 +273,39 @@ def approx_fare_quantiles_by_zone(trips: DataFrame, accuracy: int = 1_000) -> Da
     )
 
 
-def approx_distinct_route_hours(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct (pickup zone, dropoff zone, hour) triples per month, from a
-    HyperLogLog++ sketch with relative standard deviation ``rsd``."""
+# HyperLogLog size (log2 of the register count): relative error about 0.8 %.
+DISTINCT_SKETCH_LG_K = 14
+# Map tasks are spread over this many groups per month for the first merge.
+DISTINCT_MERGE_GROUPS = 64
+
+
+def approx_distinct_route_hours(
+    trips: DataFrame, lg_k: int = DISTINCT_SKETCH_LG_K, merge_groups: int = DISTINCT_MERGE_GROUPS
+) -> DataFrame:
+    """Distinct (pickup zone, dropoff zone, hour) triples per month, from
+    HyperLogLog sketches (relative error about 0.8 %).
+
+    Sketches are merged in two levels: each map task's sketch goes to one of
+    ``merge_groups`` groups of its month (by task), whose unions are then
+    unioned per month. So no reducer merges a sketch from every task, and
+    each task still sends one sketch per month.
+    """
     ts = F.col("tpep_pickup_datetime")
-    triple = F.struct("PULocationID", "DOLocationID", hour_start(ts).alias("h"))
-    return (
+    triple = F.concat_ws(
+        "|",
+        F.coalesce(F.col("PULocationID").cast("string"), F.lit("")),
+        F.coalesce(F.col("DOLocationID").cast("string"), F.lit("")),
+        hour_start(ts).cast("string"),
+    )
+    partial = (
         trips.where(ts.isNotNull())
-        .groupBy(month_key(ts).alias("month"))
-        .agg(F.approx_count_distinct(triple, rsd).cast("double").alias("distinct_estimate"))
+        .select(month_key(ts).alias("month"), triple.alias("triple"))
+        .groupBy("month", (F.spark_partition_id() % merge_groups).alias("group"))
+        .agg(F.hll_sketch_agg("triple", lg_k).alias("sketch"))
+    )
+    return partial.groupBy("month").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_estimate")
     )
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder (reliable
-    storage that survives a lost executor) and cut its lineage."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
 
 
 def route_counts(trips: DataFrame) -> DataFrame:

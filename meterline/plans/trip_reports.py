@@ -253,23 +253,37 @@ def tip_percentiles_by_zone(trips: DataFrame) -> DataFrame:
     )
 
 
-def approx_fare_quantiles_by_zone(trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Median, 90th and 99th percentile fare per zone from a mergeable sketch.
-
-    ``percentile_approx`` keeps a bounded summary per group and task; its
-    rank error is at most ``trips / accuracy`` (0.1 %), ten times inside one
-    percent. The summary size grows with ``accuracy``, and a hot zone's
-    reducer merges one summary per map task, so the accuracy is kept no
-    higher than the answer needs.
+# KLL sketch size: rank error about 0.2 %, well inside one percent.
+QUANTILE_SKETCH_K = 2_000
+# Map tasks are spread over this many groups per zone for the first merge.
+QUANTILE_MERGE_GROUPS = 64
+
+
+def approx_fare_quantiles_by_zone(
+    trips: DataFrame, k: int = QUANTILE_SKETCH_K, merge_groups: int = QUANTILE_MERGE_GROUPS
+) -> DataFrame:
+    """Median, 90th and 99th percentile fare per zone from mergeable KLL
+    sketches; each reported value is a fare of the zone.
+
+    Sketches are merged in two levels: a zone's per-task sketches go to one
+    of ``merge_groups`` groups (by task), whose merges are merged again per
+    zone. So even a zone present in every task is never merged by a single
+    reducer from all of them. Trip counts are exact.
     """
-    q = F.percentile_approx("fare_amount", [0.5, 0.9, 0.99], accuracy)
-    agg = (
-        trips.where(F.col("fare_amount").isNotNull())
-        .groupBy("PULocationID")
-        .agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
+    fares = trips.where(F.col("fare_amount").isNotNull())
+    partial = fares.groupBy("PULocationID", (F.spark_partition_id() % merge_groups).alias("group")).agg(
+        F.kll_sketch_agg_double("fare_amount", k).alias("sketch"), F.count(F.lit(1)).alias("n")
+    )
+    merged = partial.groupBy("PULocationID").agg(
+        F.kll_merge_agg_double("sketch", k).alias("sketch"), F.sum("n").alias("trips")
     )
-    return agg.select(
-        "PULocationID", "trips", *[F.col("q")[i].alias(n) for i, n in enumerate(["q50", "q90", "q99"])]
+    return merged.select(
+        "PULocationID",
+        "trips",
+        *[
+            F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name)
+            for name, q in (("q50", 0.5), ("q90", 0.9), ("q99", 0.99))
+        ],
     )
 
 

@@ -63,10 +63,22 @@ def _safe(label: str) -> str:
     return re.sub(r"[^A-Za-z0-9_]", "_", label)
 
 
-def local_session(app_name: str = "meterline", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for command-line runs and tests (no web UI)."""
+def local_session(
+    app_name: str = "meterline",
+    cores: str = "*",
+    shuffle_partitions: int = 8,
+    warehouse_dir: str | None = None,
+) -> SparkSession:
+    """A local session for command-line runs and tests (no web UI).
+
+    ``warehouse_dir`` places the default database; Spark's default is a
+    ``spark-warehouse`` folder in the working directory.
+    """
+    builder = SparkSession.builder
+    if warehouse_dir is not None:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,7 +8,8 @@ from meterline.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("meterline-tests", cores="8", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="meterline-warehouse-")
+    session = local_session("meterline-tests", cores="8", shuffle_partitions=8, warehouse_dir=warehouse)
     session.conf.set("spark.sql.session.timeZone", "UTC")
     yield session
     session.stop()

@@ -232,3 +232,15 @@ def test_append_allows_widening_and_rejects_narrowing(spark):
     with pytest.raises(tt.BatchSchemaError):
         tt.append_batch(spark, spark.createDataFrame([(2.7, "2023-01")], "VendorID double, month string"), table)
     assert sorted(r.VendorID for r in tt.read_table(spark, table).collect()) == [1, 2]
+
+
+def test_run_log_reader_takes_a_single_legacy_file(spark, tmp_path):
+    # A made-up log in the older layout: one file, one header, unquoted fields.
+    legacy = tmp_path / "usage_log.csv"
+    legacy.write_text(
+        "run_id,job_type,batch_id,duration_seconds,total_dcu_hours\n"
+        "run_1,trip_enrich,b-1,12.5,0.01\n"
+        "run_2,zone_revenue,b-2,0,0\n"
+    )
+    rows = [tuple(r) for r in files.read_run_log(spark, str(legacy)).collect()]
+    assert rows == [("run_1", "trip_enrich", "b-1", 12.5, 0.01), ("run_2", "zone_revenue", "b-2", 0.0, 0.0)]

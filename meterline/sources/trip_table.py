@@ -250,22 +250,18 @@ def load_batch_once(
         return False
     rows = batch.withColumn(batch_column, F.lit(batch_id))
     if not spark.catalog.tableExists(table):
-        (
-            _rebalanced(rows, PARTITION_COLUMN)
-            .write.format("parquet")
-            .partitionBy(PARTITION_COLUMN, batch_column)
-            .saveAsTable(table)
-        )
-    else:
-        target = spark.table(table).schema
-        _check_batch(rows.schema, target)
-        aligned = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            _rebalanced(aligned, PARTITION_COLUMN).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        # Create the table empty first, so the first load is the same
+        # retry-safe partition overwrite as every later one.
+        rows.limit(0).write.format("parquet").partitionBy(PARTITION_COLUMN, batch_column).saveAsTable(table)
+    target = spark.table(table).schema
+    _check_batch(rows.schema, target)
+    aligned = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        _rebalanced(aligned, PARTITION_COLUMN).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     spark.createDataFrame([(batch_id,)], "batch_id string").withColumn(
         "loaded_at", F.current_timestamp()
     ).write.insertInto(ledger)

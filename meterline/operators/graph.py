@@ -2,9 +2,12 @@
 
 Each iteration joins the current ranks to the edges (one row per
 ``(src, dst)`` pair), sums the contributions per destination and adds the
-teleport and dangling-node mass. Lineage is cut with ``checkpoint()`` into
-the session's checkpoint folder every few iterations, and the loop stops
-when no rank moves by more than the relative tolerance.
+teleport and dangling-node mass. Each iteration reads the previous ranks
+three times (contributions, carry-over and dangling mass), so an
+un-materialised chain of iterations grows quickly; lineage is therefore
+cut with ``checkpoint()`` into the session's checkpoint folder every two
+iterations, and the loop stops when no rank moves by more than the
+relative tolerance.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_iterations: int = 500,
-    check_every: int = 5,
+    check_every: int = 2,
 ) -> DataFrame:
     """PageRank of a directed graph with edge weights.
 

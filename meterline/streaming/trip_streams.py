@@ -18,6 +18,7 @@ overwrites its own folder, so replays never double the output:
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,28 @@ def trip_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start streams inside this block to give their state ``partitions``
+    partitions. A stateful stream takes its partition count from
+    ``spark.sql.shuffle.partitions`` when first started and keeps it in its
+    checkpoint; restarts ignore the setting. ``None`` keeps the session's.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if partitions is not None:
+        spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _default_state_partitions(spark: SparkSession) -> int:
+    # One state partition per core of the cluster at first start.
+    return spark.sparkContext.defaultParallelism
+
+
 def _run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -141,7 +164,9 @@ def run_streaming_trip_counts(
     sink = sink or scratch_path(spark, "stream_trip_counts")
     checkpoint = checkpoint or scratch_path(spark, "stream_trip_counts_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    _run_to_end(start_windowed_counts(stream, sink, checkpoint))
+    with state_partitions(spark, _default_state_partitions(spark)):
+        query = start_windowed_counts(stream, sink, checkpoint)
+    _run_to_end(query)
     return read_windowed_counts(spark, sink)
 
 
@@ -188,7 +213,9 @@ def run_streaming_revenue_by_zone_payment(
     sink = sink or scratch_path(spark, "stream_revenue")
     checkpoint = checkpoint or scratch_path(spark, "stream_revenue_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    _run_to_end(start_revenue_totals(stream, sink, checkpoint))
+    with state_partitions(spark, _default_state_partitions(spark)):
+        query = start_revenue_totals(stream, sink, checkpoint)
+    _run_to_end(query)
     return read_revenue_totals(spark, sink)
 
 
@@ -217,7 +244,9 @@ def run_streaming_dedupe_trips(
     sink = sink or scratch_path(spark, "stream_dedupe")
     checkpoint = checkpoint or scratch_path(spark, "stream_dedupe_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    _run_to_end(start_dedupe(stream, sink, checkpoint))
+    with state_partitions(spark, _default_state_partitions(spark)):
+        query = start_dedupe(stream, sink, checkpoint)
+    _run_to_end(query)
     return read_sink_rows(spark, sink, files.TRIP_COLUMNS)
 
 
@@ -309,7 +338,9 @@ def run_streaming_late_trip_windows(
     sink = sink or scratch_path(spark, "stream_late_windows")
     checkpoint = checkpoint or scratch_path(spark, "stream_late_windows_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    _run_to_end(start_hourly_with_watermark(stream, sink, checkpoint))
+    with state_partitions(spark, _default_state_partitions(spark)):
+        query = start_hourly_with_watermark(stream, sink, checkpoint)
+    _run_to_end(query)
     cols = ["PULocationID", "hour_start", "trip_count", "total_revenue"]
     try:
         return read_sink_rows(spark, sink, cols)

@@ -91,8 +91,8 @@ def append_run_log(df: DataFrame, path: str) -> None:
     """Append usage rows to the CSV log folder, creating it when absent.
 
     Each part file carries its own header and every field is quoted, so a
-    comma inside a run id cannot shift later fields. Earlier part files are
-    never touched.
+    comma inside a run id cannot shift later fields; blanks around a value
+    are kept as written. Earlier part files are never touched.
     """
     (
         df.select(*RUN_LOG_COLUMNS)
@@ -100,6 +100,8 @@ def append_run_log(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -244,3 +244,12 @@ def test_run_log_reader_takes_a_single_legacy_file(spark, tmp_path):
     )
     rows = [tuple(r) for r in files.read_run_log(spark, str(legacy)).collect()]
     assert rows == [("run_1", "trip_enrich", "b-1", 12.5, 0.01), ("run_2", "zone_revenue", "b-2", 0.0, 0.0)]
+
+
+def test_run_log_keeps_blanks_around_values(spark):
+    # Made-up log line for the test, with blanks around two fields.
+    path = scratch_path(spark, "edge_log_blanks")
+    rows = spark.createDataFrame([("run_3", " zone_revenue", "b-9 ", " 42.0", "0")], files.RUN_LOG_TEXT_SCHEMA)
+    files.append_run_log(rows, path)
+    back = [tuple(r) for r in files.read_run_log(spark, path, typed=False).collect()]
+    assert back == [("run_3", " zone_revenue", "b-9 ", " 42.0", "0")]

@@ -17,16 +17,19 @@ from meterline.functions.columns import zone_id_from_text
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; counts at most
+    ``max_rows + 1`` rows, so the check's own cost is bounded."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
-    The check counts at most ``max_rows + 1`` rows of the (small) side, so
-    its cost is bounded too. Above the limit the frame is returned as is and
-    the planner chooses a shuffle join.
+    Above the limit the frame is returned as is and the planner chooses a
+    shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def with_zone_id(lookup: DataFrame, key: str = "LocationID", out: str = "zone_id") -> DataFrame:
@@ -89,18 +92,26 @@ def zone_attributes(lookup: DataFrame, columns: dict[str, str], key: str = "Loca
 
 
 def attach_zone_attributes(
-    facts: DataFrame, attributes: DataFrame, fact_key: str, names: dict[str, str]
+    facts: DataFrame,
+    attributes: DataFrame,
+    fact_key: str,
+    names: dict[str, str],
+    small: bool | None = None,
 ) -> DataFrame:
     """Left-join per-zone attributes (one row per zone id) onto facts.
 
     ``names`` maps attribute columns to output names. The attribute table
     has one row per zone id, so facts are never multiplied; it is broadcast
-    after a size check.
+    when ``small`` (the result of :func:`fits_broadcast`, checked here when
+    not given).
     """
     side = attributes.select(
         F.col("zone_id").alias("__zid"), *[F.col(s).alias(d) for s, d in names.items()]
     )
-    side = bounded_broadcast(side)
+    if small is None:
+        small = fits_broadcast(attributes)
+    if small:
+        side = F.broadcast(side)
     return facts.join(side, facts[fact_key] == side["__zid"], "left").drop("__zid")
 
 

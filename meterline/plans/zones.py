@@ -16,6 +16,7 @@ from meterline.functions.columns import cents, month_key, zone_id_from_text
 from meterline.operators.lookup import (
     attach_zone_attributes,
     bounded_broadcast,
+    fits_broadcast,
     known_zone_ids,
     zone_attribute,
     zone_attributes,
@@ -177,8 +178,13 @@ def enrich_pickup_dropoff(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Borough and zone name of pickup and dropoff for every trip, null where
     the lookup gives no single answer; trips are never dropped or multiplied."""
     attrs = zone_attributes(zones, {"Borough": "borough", "Zone": "zone"})
-    out = attach_zone_attributes(trips, attrs, "PULocationID", {"borough": "PickupBorough", "zone": "PickupZone"})
-    return attach_zone_attributes(out, attrs, "DOLocationID", {"borough": "DropoffBorough", "zone": "DropoffZone"})
+    small = fits_broadcast(attrs)
+    out = attach_zone_attributes(
+        trips, attrs, "PULocationID", {"borough": "PickupBorough", "zone": "PickupZone"}, small
+    )
+    return attach_zone_attributes(
+        out, attrs, "DOLocationID", {"borough": "DropoffBorough", "zone": "DropoffZone"}, small
+    )
 
 
 def _boroughs(zones: DataFrame) -> DataFrame:
@@ -195,8 +201,9 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(cents("total_amount")).alias("c")
     )
     b = _boroughs(zones)
-    pairs = attach_zone_attributes(pairs, b, "PULocationID", {"borough": "pickup_borough"})
-    pairs = attach_zone_attributes(pairs, b, "DOLocationID", {"borough": "dropoff_borough"})
+    small = fits_broadcast(b)
+    pairs = attach_zone_attributes(pairs, b, "PULocationID", {"borough": "pickup_borough"}, small)
+    pairs = attach_zone_attributes(pairs, b, "DOLocationID", {"borough": "dropoff_borough"}, small)
     return pairs.groupBy("pickup_borough", "dropoff_borough").agg(
         F.sum("n").alias("trip_count"), (F.sum("c") / 100.0).alias("total_revenue")
     )

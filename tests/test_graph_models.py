@@ -122,3 +122,27 @@ def test_daily_batch_run_writes_every_job_each_day(spark, sf0001):
     )
     assert_same_rows(spark.read.parquet(folders[(1, "zone_revenue")]), sf0001, day1)
     assert_same_rows(spark.read.parquet(folders[(4, "zone_revenue")]), sf0001, day4)
+
+
+def test_forecast_actuals_and_errors(spark, sf0001):
+    rows = demand.run_hourly_demand_forecast(spark, sf0001).collect()
+    _, counts = duckdb_rows(
+        sf0001,
+        "SELECT PULocationID, CAST(tpep_pickup_datetime AS DATE), hour(tpep_pickup_datetime), count(*) "
+        "FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2, 3",
+    )
+    actual = {(z, d, h): n for z, d, h, n in counts}
+    last_day = max(d for _, d, _, _ in counts)
+    for r in rows:
+        if r.forecast_day > last_day:
+            assert r.actual_trips is None and r.abs_error is None
+        else:
+            want = actual.get((r.PULocationID, r.forecast_day, r.hour), 0)
+            assert r.actual_trips == want
+            assert abs(r.abs_error - abs(r.forecast_trips - want)) < 1e-9
+
+
+def test_demand_clusters_are_repeatable(spark, sf0001):
+    first = sorted(tuple(r) for r in demand.run_zone_demand_clusters(spark, sf0001).collect())
+    second = sorted(tuple(r) for r in demand.run_zone_demand_clusters(spark, sf0001).collect())
+    assert first == second

@@ -146,3 +146,16 @@ def test_demand_clusters_are_repeatable(spark, sf0001):
     first = sorted(tuple(r) for r in demand.run_zone_demand_clusters(spark, sf0001).collect())
     second = sorted(tuple(r) for r in demand.run_zone_demand_clusters(spark, sf0001).collect())
     assert first == second
+
+
+def test_daily_batch_run_logs_each_days_records(spark, sf0001):
+    from meterline.plans import runs
+    from meterline.session import scratch_path
+    from oracle import assert_same_rows
+
+    log = scratch_path(spark, "daily_log")
+    daily.daily_batch_run(spark, sf0001, log_path=log).collect()
+    sql = runs.RUN_METRICS_SQL + (
+        " AND TRY_CAST(regexp_extract(run_id, '([0-9]+)$', 1) AS BIGINT) BETWEEN 1 AND 4"
+    )
+    assert_same_rows(runs.files.read_run_log(spark, log), sf0001, sql)

@@ -44,3 +44,22 @@ def test_usage_log_and_trend(spark, sf0001):
 def test_missing_flag_is_reported(spark):
     with pytest.raises(SystemExit):
         cli.run(spark, ["table", "retire", "--table", "x.trips"])
+
+
+def test_reload_compact_and_remaining_jobs(spark, sf0001):
+    table = f"{fresh_database(spark, 'cli2')}.trips"
+    trips = spark.read.parquet(f"{sf0001}/trip_records.parquet")
+    every, feb = scratch_path(spark, "all"), scratch_path(spark, "feb")
+    trips.write.parquet(every)
+    trips.where(F.col("source_batch") == "2023-02").write.parquet(feb)
+    cli.run(spark, ["table", "create", "--table", table, "--batch-file", every])
+    cli.run(spark, ["table", "reload", "--table", table, "--batch-file", feb, "--month", "2023-02"])
+    cli.run(spark, ["table", "compact", "--table", table])
+    from meterline.plans import table_jobs
+
+    got = spark.table(table).select(*table_jobs.TABLE_COLUMNS)
+    assert_same_rows(got, sf0001, table_jobs.RELOAD_MONTH_PARTITION_SQL)
+    for job in ("tips_by_payment", "running_fare_by_zone"):
+        out = scratch_path(spark, f"cli_{job}")
+        cli.run(spark, ["job", job, "--table", table, "--output", out])
+        assert spark.read.parquet(out).count() > 0

@@ -253,3 +253,21 @@ def test_run_log_keeps_blanks_around_values(spark):
     files.append_run_log(rows, path)
     back = [tuple(r) for r in files.read_run_log(spark, path, typed=False).collect()]
     assert back == [("run_3", " zone_revenue", "b-9 ", " 42.0", "0")]
+
+
+def test_compaction_and_dedupe_keep_the_null_month(spark):
+    from meterline.plans.quality import dedupe_table
+
+    db = fresh_database(spark, "edge_null_month")
+    table = f"{db}.trips"
+    jan = dt.datetime(2023, 1, 2)
+    rows = [(jan, 1.0, "a"), (jan, 1.0, "a"), (None, 2.0, "a"), (None, 2.0, "a"), (None, 3.0, "b")]
+    tt.create_or_replace(_batch(spark, rows), table)
+    tt.append_batch(spark, _batch(spark, [(None, 4.0, "c")]), table)
+    before = sorted((r.month or "", r.fare_amount) for r in tt.read_table(spark, table).collect())
+    tt.compact(spark, table)
+    after = sorted((r.month or "", r.fare_amount) for r in tt.read_table(spark, table).collect())
+    assert after == before and len(after) == 6
+    dedupe_table(spark, table)
+    deduped = sorted((r.month or "", r.fare_amount) for r in tt.read_table(spark, table).collect())
+    assert deduped == [("", 2.0), ("", 3.0), ("", 4.0), ("2023-01", 1.0)]

@@ -161,6 +161,8 @@ def read_windowed_counts(spark: SparkSession, sink: str) -> DataFrame:
 def run_streaming_trip_counts(
     spark: SparkSession, tables_dir: str, sink: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
+    """Stream the trip files into 15-minute window counts (update mode) and
+    return the current result: each window's latest row in the sink."""
     sink = sink or scratch_path(spark, "stream_trip_counts")
     checkpoint = checkpoint or scratch_path(spark, "stream_trip_counts_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
@@ -210,6 +212,8 @@ def read_revenue_totals(spark: SparkSession, sink: str) -> DataFrame:
 def run_streaming_revenue_by_zone_payment(
     spark: SparkSession, tables_dir: str, sink: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
+    """Stream the trip files into revenue per zone and payment type
+    (complete mode) and return the latest complete snapshot."""
     sink = sink or scratch_path(spark, "stream_revenue")
     checkpoint = checkpoint or scratch_path(spark, "stream_revenue_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
@@ -241,6 +245,8 @@ def read_sink_rows(spark: SparkSession, sink: str, columns: list[str]) -> DataFr
 def run_streaming_dedupe_trips(
     spark: SparkSession, tables_dir: str, sink: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
+    """Stream the trip files through exact de-duplication and return every
+    row emitted so far (each distinct row once)."""
     sink = sink or scratch_path(spark, "stream_dedupe")
     checkpoint = checkpoint or scratch_path(spark, "stream_dedupe_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
@@ -275,6 +281,8 @@ def start_table_ingest(stream: DataFrame, table: str, checkpoint: str) -> Stream
 def run_streaming_table_ingest(
     spark: SparkSession, tables_dir: str, database: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
+    """Stream the trip files into the month-partitioned trip table, each
+    micro-batch loaded once, and return the table read back."""
     table = f"{database_for(spark, database, 'streaming_table_ingest')}.trips"
     checkpoint = checkpoint or scratch_path(spark, "stream_ingest_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")

@@ -59,6 +59,7 @@ def _need(args: argparse.Namespace, *names: str) -> None:
 
 
 def run(spark: SparkSession, argv: Sequence[str]) -> None:
+    """Run one command (see the module docstring) with ``argv`` on ``spark``."""
     args = _parser().parse_args(list(argv))
     if args.command == "table":
         if args.action in ("create", "append"):
@@ -95,6 +96,8 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Entry point: run the command given on the command line in the active
+    session."""
     spark = SparkSession.builder.appName("meterline").getOrCreate()
     run(spark, sys.argv[1:] if argv is None else argv)
 

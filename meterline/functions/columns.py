@@ -130,6 +130,7 @@ def usage_hours(runtime_info: Column | str = "runtime_info") -> Column:
 
 
 def milli_dcu_seconds(runtime_info: Column | str = "runtime_info") -> Column:
+    """``approximate_usage.milli_dcu_seconds``; null if any level is null."""
     return _col(runtime_info).getField("approximate_usage").getField("milli_dcu_seconds")
 
 

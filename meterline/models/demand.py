@@ -88,8 +88,12 @@ def hourly_demand_forecast(trips: DataFrame, history_days: int = 7) -> DataFrame
 
 
 def run_zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the trips from ``tables_dir`` and compute
+    :func:`zone_demand_clusters`."""
     return zone_demand_clusters(files.trip_records(spark, tables_dir))
 
 
 def run_hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the trips from ``tables_dir`` and compute
+    :func:`hourly_demand_forecast`."""
     return hourly_demand_forecast(files.trip_records(spark, tables_dir))

@@ -111,23 +111,28 @@ def filter_has_batch_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fn_month_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's pickup time and its ``yyyy-MM`` month."""
     trips = files.trip_records(spark, tables_dir)
     return trips.select("tpep_pickup_datetime", month_key("tpep_pickup_datetime").alias("month"))
 
 
 def fn_batch_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job record's resource name and the batch id it ends in."""
     return files.job_runs(spark, tables_dir).select("name", batch_id_from_name("name").alias("batch_id"))
 
 
 def fn_run_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usage-log line's run id and its trailing run number."""
     return files.usage_log(spark, tables_dir).select("run_id", run_number("run_id").alias("run_number"))
 
 
 def fn_usage_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job record's usage seconds, 0 when missing."""
     recs = files.job_runs(spark, tables_dir)
     return recs.select("uuid", F.coalesce(usage_seconds("runtime_info"), F.lit(0.0)).alias("duration_seconds"))
 
 
 def fn_usage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job record's compute-unit hours, 0 when missing."""
     recs = files.job_runs(spark, tables_dir)
     return recs.select("uuid", F.coalesce(usage_hours("runtime_info"), F.lit(0.0)).alias("total_dcu_hours"))

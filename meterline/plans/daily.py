@@ -53,6 +53,8 @@ ANALYTIC_JOBS = {
 
 
 def apply_change(spark: SparkSession, trips: DataFrame, table: str, change: TableChange) -> None:
+    """Apply one day's table change: create from a batch, append a batch, or
+    retire a month."""
     if change.action == "create":
         tt.create_or_replace(monthly_batch(trips, change.value), table)
     elif change.action == "append":
@@ -138,4 +140,5 @@ def daily_batch_run(
 
 
 def run_daily_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the default four-day schedule on the tables in ``tables_dir``."""
     return daily_batch_run(spark, tables_dir)

@@ -20,6 +20,8 @@ def zone_flow_edges(trips: DataFrame) -> DataFrame:
 
 
 def zone_flow_pagerank(spark: SparkSession, trips: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of pickup zones in the trip graph (damping ``damping``); nodes
+    are every zone seen as a pickup or dropoff."""
     nodes = (
         trips.select(F.col("PULocationID").alias("node"))
         .union(trips.select(F.col("DOLocationID").alias("node")))
@@ -30,4 +32,6 @@ def zone_flow_pagerank(spark: SparkSession, trips: DataFrame, damping: float = 0
 
 
 def run_zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the trips from ``tables_dir`` and compute
+    :func:`zone_flow_pagerank`."""
     return zone_flow_pagerank(spark, files.trip_records(spark, tables_dir))

@@ -272,6 +272,8 @@ def parse_log(log: DataFrame) -> DataFrame:
 
 
 def valid_log_lines(log: DataFrame) -> DataFrame:
+    """The usage-log lines that parse cleanly, typed, without the reject
+    reason."""
     parsed = parse_log(log)
     return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
@@ -313,6 +315,8 @@ def _succeeded_usage(runs: DataFrame) -> DataFrame:
 
 
 def cost_by_job_type(runs: DataFrame) -> DataFrame:
+    """Per job type: distinct records, total usage seconds and total
+    compute-unit hours (missing usage skipped, 0 when none)."""
     recs = distinct_records(runs)
     return recs.groupBy("job_type").agg(
         F.count(F.lit(1)).alias("runs"),
@@ -364,6 +368,8 @@ def improvement_trend(runs: DataFrame) -> DataFrame:
 
 
 def stability_by_month(runs: DataFrame) -> DataFrame:
+    """Per job type and UTC month of successful runs: runs, mean and population
+    deviation of usage seconds, and their ratio."""
     agg = (
         _succeeded_usage(runs)
         .groupBy("job_type", utc_month("create_time").alias("month"))
@@ -419,11 +425,15 @@ def unlogged_rows(runs: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def state_summary(runs: DataFrame) -> DataFrame:
+    """Distinct records per (job type, state) and their share of the job type's
+    records."""
     agg = distinct_records(runs).groupBy("job_type", "state").agg(F.count(F.lit(1)).alias("runs"))
     return agg.withColumn("share", F.col("runs") / F.sum("runs").over(Window.partitionBy("job_type")))
 
 
 def failure_reason() -> Column:
+    """Cause named in a failed or cancelled record's message: executor_lost,
+    quota, cancelled, none (no message) or other."""
     msg = F.lower(F.col("state_message"))
     return (
         F.when(msg.contains("executorlostfailure"), F.lit("executor_lost"))
@@ -435,6 +445,7 @@ def failure_reason() -> Column:
 
 
 def failed_reasons(runs: DataFrame) -> DataFrame:
+    """Distinct failed and cancelled records per (job type, state, cause)."""
     recs = distinct_records(runs).where(F.col("state").isin("FAILED", "CANCELLED"))
     return recs.groupBy("job_type", "state", failure_reason().alias("reason")).agg(
         F.count(F.lit(1)).alias("runs")
@@ -442,6 +453,8 @@ def failed_reasons(runs: DataFrame) -> DataFrame:
 
 
 def usage_consistency(runs: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Records whose two usage measures (milli-seconds and hours) differ by
+    more than ``tolerance`` relative to the larger."""
     recs = distinct_records(runs).select(
         "uuid",
         "job_type",
@@ -456,6 +469,8 @@ def usage_consistency(runs: DataFrame, tolerance: float = 0.02) -> DataFrame:
 
 
 def runs_per_day(runs: DataFrame) -> DataFrame:
+    """Distinct records and successful records per UTC submission day and job
+    type."""
     return (
         distinct_records(runs)
         .groupBy(utc_date("create_time").alias("day"), "job_type")
@@ -539,6 +554,8 @@ def run_run_metrics(spark: SparkSession, tables_dir: str, log_path: str | None =
 
 
 def run_job_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the usage log from ``tables_dir`` and compute
+    :func:`duration_trend`."""
     return duration_trend(files.usage_log(spark, tables_dir))
 
 
@@ -558,30 +575,43 @@ def run_run_log_parse(spark: SparkSession, tables_dir: str, database: str | None
 
 
 def run_run_log_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the usage log from ``tables_dir`` and compute :func:`dedupe_log`."""
     return dedupe_log(files.usage_log(spark, tables_dir))
 
 
 def run_run_cost_by_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records from ``tables_dir`` and compute
+    :func:`cost_by_job_type`."""
     return cost_by_job_type(files.job_runs(spark, tables_dir))
 
 
 def run_run_duration_stats_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records from ``tables_dir`` and compute
+    :func:`duration_stats_by_job`."""
     return duration_stats_by_job(files.job_runs(spark, tables_dir))
 
 
 def run_run_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records from ``tables_dir`` and compute
+    :func:`regressions`."""
     return regressions(files.job_runs(spark, tables_dir))
 
 
 def run_run_improvement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records from ``tables_dir`` and compute
+    :func:`improvement_trend`."""
     return improvement_trend(files.job_runs(spark, tables_dir))
 
 
 def run_run_stability_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records from ``tables_dir`` and compute
+    :func:`stability_by_month`."""
     return stability_by_month(files.job_runs(spark, tables_dir))
 
 
 def run_missing_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records from ``tables_dir`` and compute
+    :func:`missing_jobs`."""
     return missing_jobs(files.job_runs(spark, tables_dir))
 
 
@@ -627,24 +657,36 @@ def run_run_metrics_incremental(spark: SparkSession, tables_dir: str, log_path:
 
 
 def run_job_state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records from ``tables_dir`` and compute
+    :func:`state_summary`."""
     return state_summary(files.job_runs(spark, tables_dir))
 
 
 def run_failed_run_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records from ``tables_dir`` and compute
+    :func:`failed_reasons`."""
     return failed_reasons(files.job_runs(spark, tables_dir))
 
 
 def run_usage_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records from ``tables_dir`` and compute
+    :func:`usage_consistency`."""
     return usage_consistency(files.job_runs(spark, tables_dir))
 
 
 def run_runs_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records from ``tables_dir`` and compute
+    :func:`runs_per_day`."""
     return runs_per_day(files.job_runs(spark, tables_dir))
 
 
 def run_usage_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records and the usage log from ``tables_dir`` and compute
+    :func:`log_reconciliation`."""
     return log_reconciliation(files.job_runs(spark, tables_dir), files.usage_log(spark, tables_dir))
 
 
 def run_trip_volume_by_run_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the job records and trips from ``tables_dir`` and compute
+    :func:`trip_volume_by_run_day`."""
     return trip_volume_by_run_day(files.job_runs(spark, tables_dir), files.trip_records(spark, tables_dir))

@@ -105,21 +105,29 @@ def _write_and_read(spark: SparkSession, result: DataFrame, output_dir: str | No
 
 
 def run_enrich_pickup_borough(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the pickup month to the trips, enrich them, write the result to
+    ``output_dir`` (replacing it) and read it back."""
     trips = with_month(files.trip_records(spark, tables_dir))
     result = enrich_pickup_borough(trips, files.zone_lookup(spark, tables_dir))
     return _write_and_read(spark, result, output_dir, "enrich_pickup_borough")
 
 
 def run_revenue_by_zone_payment(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compute revenue by zone and payment type, write it to ``output_dir``
+    (replacing it) and read it back."""
     result = revenue_by_zone_payment(files.trip_records(spark, tables_dir))
     return _write_and_read(spark, result, output_dir, "revenue_by_zone_payment")
 
 
 def run_tips_by_payment(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compute tips by payment type, write them to ``output_dir`` (replacing
+    it) and read them back."""
     result = tips_by_payment(files.trip_records(spark, tables_dir))
     return _write_and_read(spark, result, output_dir, "tips_by_payment")
 
 
 def run_running_fare_by_zone(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compute running fares per zone, write them to ``output_dir`` (replacing
+    it) and read them back."""
     result = running_fare_by_zone(files.trip_records(spark, tables_dir))
     return _write_and_read(spark, result, output_dir, "running_fare_by_zone")

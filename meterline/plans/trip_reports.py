@@ -180,6 +180,8 @@ FROM trip_records WHERE fare_amount IS NOT NULL GROUP BY 1, 2, 3
 
 
 def hour_weekday_profile(trips: DataFrame) -> DataFrame:
+    """Trips and mean fare by ISO weekday (1 Monday .. 7 Sunday) and pickup
+    hour; null pickups left out."""
     ts = F.col("tpep_pickup_datetime")
     return (
         trips.where(ts.isNotNull())
@@ -207,6 +209,8 @@ def trip_duration_stats(trips: DataFrame) -> DataFrame:
 
 
 def avg_speed_by_hour(trips: DataFrame, max_miles: float = 100.0) -> DataFrame:
+    """Trips and mean speed (mph) by pickup hour over plausible trips: dropoff
+    after pickup, 0 < distance < ``max_miles``."""
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     dist = F.col("trip_distance")
     ok = pickup.isNotNull() & dropoff.isNotNull() & (dropoff > pickup) & (dist > 0) & (dist < max_miles)
@@ -219,6 +223,8 @@ def avg_speed_by_hour(trips: DataFrame, max_miles: float = 100.0) -> DataFrame:
 
 
 def fare_per_mile_by_ratecode(trips: DataFrame) -> DataFrame:
+    """Per rate code (null included), over trips with distance above 0 and a
+    fare: trips, exact fare and mile sums, and fare per mile."""
     agg = (
         trips.where((F.col("trip_distance") > 0) & F.col("fare_amount").isNotNull())
         .groupBy("RatecodeID")
@@ -232,6 +238,8 @@ def fare_per_mile_by_ratecode(trips: DataFrame) -> DataFrame:
 
 
 def tip_rate_by_payment(trips: DataFrame) -> DataFrame:
+    """Per payment type, over trips with a positive fare: trips, exact tip and
+    fare sums, and tips as a share of fares."""
     agg = (
         trips.where(F.col("fare_amount") > 0)
         .groupBy("payment_type")
@@ -330,6 +338,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
+    """Trips per (pickup zone, dropoff zone) pair, null zones as values."""
     return trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("trip_count"))
 
 
@@ -398,6 +407,8 @@ def heavy_hitter_routes(
 
 
 def airport_trip_share(trips: DataFrame) -> DataFrame:
+    """Per pickup month (null its own group): trips, trips charged an airport
+    fee, and their share."""
     agg = trips.groupBy(month_key("tpep_pickup_datetime").alias("month")).agg(
         F.count(F.lit(1)).alias("trips"), F.count_if(F.col("airport_fee") > 0).alias("airport_trips")
     )
@@ -405,6 +416,8 @@ def airport_trip_share(trips: DataFrame) -> DataFrame:
 
 
 def vendor_monthly_summary(trips: DataFrame) -> DataFrame:
+    """Per meter vendor and pickup month: trips, exact revenue and mean
+    distance."""
     return trips.groupBy("VendorID", month_key("tpep_pickup_datetime").alias("month")).agg(
         F.count(F.lit(1)).alias("trips"),
         money_sum("total_amount").alias("total_revenue"),
@@ -418,6 +431,7 @@ def _share_within(df: DataFrame, group: str, count: str = "trips") -> DataFrame:
 
 
 def passenger_count_distribution(trips: DataFrame) -> DataFrame:
+    """Trips per (month, passenger count) and their share of the month's trips."""
     agg = trips.groupBy(month_key("tpep_pickup_datetime").alias("month"), "passenger_count").agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -425,6 +439,8 @@ def passenger_count_distribution(trips: DataFrame) -> DataFrame:
 
 
 def store_and_forward_share(trips: DataFrame) -> DataFrame:
+    """Per vendor: trips, trips held in the vehicle before sending ('Y'), trips
+    with no flag, and the held share among flagged trips."""
     flag = F.col("store_and_fwd_flag")
     agg = trips.groupBy("VendorID").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -451,12 +467,15 @@ def distance_band(distance: str = "trip_distance") -> Column:
 
 
 def distance_histogram(trips: DataFrame) -> DataFrame:
+    """Trips and mean fare per distance band (see ``DISTANCE_BANDS``)."""
     return trips.groupBy(distance_band().alias("band")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare")
     )
 
 
 def payment_share_by_month(trips: DataFrame) -> DataFrame:
+    """Trips per (month, payment type) and their share of the month's trips;
+    shows how skewed the payment key is."""
     agg = trips.groupBy(month_key("tpep_pickup_datetime").alias("month"), "payment_type").agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -500,6 +519,8 @@ REPORT_MONTHS = ("2023-01", "2023-02", "2023-03")
 
 
 def monthly_zone_rank_change(trips: DataFrame, months=REPORT_MONTHS) -> DataFrame:
+    """Rank of each pickup zone by trips in each of ``months`` (ties share a
+    rank), its rank the month before and the change."""
     month = month_key("tpep_pickup_datetime")
     agg = (
         trips.where(F.col("PULocationID").isNotNull())

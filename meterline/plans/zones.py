@@ -210,6 +210,8 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def revenue_by_borough_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and exact revenue per pickup borough and month; trips are summed
+    per zone first, then mapped to boroughs."""
     per_zone = trips.groupBy("PULocationID", month_key("tpep_pickup_datetime").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(cents("total_amount")).alias("c")
     )
@@ -280,6 +282,8 @@ def top_zones_by_revenue(trips: DataFrame, zones: DataFrame, k: int = 5) -> Data
 
 
 def zone_revenue_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each pickup zone's exact revenue, its borough's revenue and the zone's
+    share of it (null when the borough's revenue is 0)."""
     rev = _zone_revenue_cents(trips)
     rev = attach_zone_attributes(rev, _boroughs(zones), "PULocationID", {"borough": "borough"})
     brev = F.sum("rev_cents").over(Window.partitionBy("borough"))
@@ -294,6 +298,8 @@ def zone_revenue_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def borough_month_share_change(trips: DataFrame, zones: DataFrame, months=REPORT_MONTHS) -> DataFrame:
+    """Each pickup borough's share of the month's trips in ``months`` and the
+    change from the previous month (null for the first month)."""
     per_zone = (
         trips.select("PULocationID", month_key("tpep_pickup_datetime").alias("month"))
         .where(F.col("month").isin(list(months)))
@@ -320,10 +326,14 @@ def _with_lookup(fn):
 
 
 def run_zone_lookup_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the zone lookup from ``tables_dir`` and compute
+    :func:`zone_lookup_clean`."""
     return zone_lookup_clean(files.zone_lookup(spark, tables_dir))
 
 
 def run_zone_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the zone lookup from ``tables_dir`` and compute
+    :func:`zone_key_conflicts`."""
     return zone_key_conflicts(files.zone_lookup(spark, tables_dir))
 
 

@@ -58,18 +58,22 @@ def read_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFram
 
 
 def trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw trip records of ``tables_dir``."""
     return read_table_file(spark, tables_dir, "trip_records")
 
 
 def zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text zone lookup of ``tables_dir``."""
     return read_table_file(spark, tables_dir, "zone_lookup")
 
 
 def job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch-job records of ``tables_dir``."""
     return read_table_file(spark, tables_dir, "job_runs")
 
 
 def usage_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text usage log of ``tables_dir``."""
     return read_table_file(spark, tables_dir, "usage_log")
 
 

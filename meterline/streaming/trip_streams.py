@@ -134,6 +134,8 @@ def windowed_counts(stream: DataFrame, minutes: int = 15) -> DataFrame:
 
 
 def start_windowed_counts(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Start the windowed-count stream into ``sink`` (one folder per
+    micro-batch), processing what is available."""
     return (
         windowed_counts(stream)
         .writeStream.outputMode("update")
@@ -152,6 +154,8 @@ def latest_per_key(spark: SparkSession, sink: str, keys: list[str], values: list
 
 
 def read_windowed_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The current windowed counts in ``sink``: each window's latest row,
+    revenue in dollars."""
     cur = latest_per_key(spark, sink, ["PULocationID", "window_start"], ["trip_count", "revenue_cents"])
     return cur.select(
         "PULocationID", "window_start", "trip_count", (F.col("revenue_cents") / 100.0).alias("total_revenue")
@@ -176,12 +180,16 @@ def run_streaming_trip_counts(
 
 
 def revenue_totals(stream: DataFrame) -> DataFrame:
+    """Running revenue (in cents) and trips per pickup zone and payment type of
+    a stream."""
     return stream.groupBy("PULocationID", "payment_type").agg(
         F.sum(cents("total_amount")).alias("revenue_cents"), F.count(F.lit(1)).alias("trip_count")
     )
 
 
 def start_revenue_totals(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Start the revenue stream into ``sink`` (a full snapshot per
+    micro-batch), processing what is available."""
     return (
         revenue_totals(stream)
         .writeStream.outputMode("complete")
@@ -200,6 +208,7 @@ def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_revenue_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest revenue snapshot in ``sink``, revenue in dollars."""
     snap = latest_snapshot(spark, sink)
     return snap.select(
         "PULocationID",
@@ -239,6 +248,7 @@ def start_dedupe(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuer
 
 
 def read_sink_rows(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
+    """Every row written to an append-mode ``sink``, with the given columns."""
     return spark.read.parquet(sink).select(*columns)
 
 
@@ -325,6 +335,8 @@ def hourly_counts_with_watermark(stream: DataFrame, delay: str = "2 hours") -> D
 
 
 def start_hourly_with_watermark(stream: DataFrame, sink: str, checkpoint: str, delay: str = "2 hours") -> StreamingQuery:
+    """Start the watermarked hourly-count stream into ``sink``, processing what
+    is available."""
     return (
         hourly_counts_with_watermark(stream, delay)
         .writeStream.outputMode("append")

@@ -40,3 +40,15 @@ def test_running_total_scans_at_most_twice_without_python(tables):
     plan = _plan(trip_jobs.running_fare_by_zone(tables[0]))
     assert plan.count("trip_records.parquet") <= 2
     assert "Python" not in plan
+
+
+def test_two_sided_enrichment_and_validation_never_shuffle_trips(tables):
+    from meterline.operators.validation import validate
+    from meterline.plans import zones as zone_jobs
+
+    trips, zones = tables
+    for df in (zone_jobs.enrich_pickup_dropoff(trips, zones), validate(trips, zones)):
+        plan = _plan(df)
+        assert plan.count("trip_records.parquet") == 1
+        assert plan.count("BroadcastHashJoin") == 2
+        assert "SortMergeJoin" not in plan

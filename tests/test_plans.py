@@ -52,3 +52,11 @@ def test_two_sided_enrichment_and_validation_never_shuffle_trips(tables):
         assert plan.count("trip_records.parquet") == 1
         assert plan.count("BroadcastHashJoin") == 2
         assert "SortMergeJoin" not in plan
+
+
+def test_sketches_merge_in_two_levels(tables):
+    trips = tables[0]
+    for df in (trip_reports.approx_fare_quantiles_by_zone(trips), trip_reports.approx_distinct_route_hours(trips)):
+        plan = _plan(df)
+        assert plan.count("trip_records.parquet") == 1
+        assert plan.count("Exchange hashpartitioning") == 2

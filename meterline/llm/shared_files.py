@@ -28,7 +28,7 @@ def create(folder: str, name: str, suffix: str) -> tuple[str, NativeFile]:
     """
     uri = f"{folder}/{name}-{uuid.uuid4().hex[:12]}{suffix}"
     files, path = FileSystem.from_uri(uri)
-    return uri, files.open_output_stream(path)
+    return uri, files.open_output_stream(path, compression=None)
 
 
 def open_file(uri: str) -> NativeFile:

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-#: Chunks of documents, and ranges of hashes, per shuffle partition.
-CHUNKS_PER_PARTITION = 4
+#: Chunks of documents per shuffle partition. There is one range of hashes per
+#: partition, so chunks exchange about as many rows as a shuffle has blocks.
+CHUNKS_PER_PARTITION = 2
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _ANSWER = "chunk long, question int, part int, bits binary"
@@ -54,14 +55,15 @@ class Chunk:
         rows = zip(table.column("doc_id").to_pylist(), table.column("text").to_pylist(), strict=True)
         rows = sorted(((doc_id, (text or "").encode()) for doc_id, text in rows), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
         self.doc_ids = [doc_id for doc_id, _ in rows]
-        self.words = [text.split() for _, text in rows]
+        self._texts = [text for _, text in rows]
         self.window, self.block = window, (window + 1) // 2
-        sizes = np.array([len(words) for words in self.words], np.int64)
+        known_words = WordHashes()
+        own = [np.fromiter(map(known_words.__getitem__, text.split()), np.uint64) for text in self._texts]
+        self._hashes = np.concatenate([np.zeros(0, np.uint64), *own])
+        sizes = np.array([len(hashes) for hashes in own], np.int64)
         self.ends = np.cumsum(sizes)
         self.starts = self.ends - sizes
         self.doc = np.repeat(np.arange(len(sizes)), sizes)
-        hashes = WordHashes()
-        self._hashes = np.fromiter((hashes[word] for words in self.words for word in words), np.uint64, int(sizes.sum()))
         known = np.array([doc_id is not None for doc_id in self.doc_ids], bool)
         self._long = (sizes >= window) & known  # shorter ones have no window
         self._sums = np.concatenate([[np.uint64(0)], np.cumsum(self._hashes * _powers(_MULTIPLIER, len(self._hashes))[:-1], dtype=np.uint64)])
@@ -105,8 +107,8 @@ class Chunk:
         np.add.at(change, removed_windows, 1)
         np.add.at(change, removed_windows + self.window, -1)
         kept = np.cumsum(change)[:-1] == 0
-        for doc_id, words, start, end in zip(self.doc_ids, self.words, self.starts, self.ends, strict=True):
-            own = kept[start:end]
+        for doc_id, text, start, end in zip(self.doc_ids, self._texts, self.starts, self.ends, strict=True):
+            words, own = text.split(), kept[start:end]
             left = int(own.sum())
             rest = words if left == len(words) else [words[i] for i in np.flatnonzero(own)]
             yield doc_id, len(words), len(words) - left, b" ".join(rest).decode()
@@ -191,7 +193,7 @@ def remove_shared_passages(
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunks = parts = partitions * CHUNKS_PER_PARTITION
+    chunks, parts = partitions * CHUNKS_PER_PARTITION, partitions
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     chunk = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chunks)).alias("chunk")
     placed = chosen.select(chunk, "doc_id", "text").repartition(partitions, "chunk")  # one shuffle for all three readings

@@ -1,6 +1,7 @@
 """Command-line entry point for scheduled runs.
 
-Submit with ``spark-submit meterline/cli.py <command> ...`` (or run
+Submit with ``spark-submit --py-files meterline.zip meterline/cli.py <command>
+...``, where ``meterline.zip`` holds the package (or run
 ``python -m meterline.cli`` for a local session). Commands:
 
 * ``table create|append --table T --batch-file F`` - create the month-

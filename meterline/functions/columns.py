@@ -40,11 +40,10 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def month_key(ts: Column | str) -> Column:
     """``yyyy-MM`` of a wall-clock timestamp; null for a null timestamp.
 
-    Built from year and month, so a ``timestamp_ntz`` is never shifted by
-    the session time zone.
+    The first letters of the timestamp's text, which a ``timestamp_ntz``
+    shows without regard to the session time zone.
     """
-    ts = _col(ts)
-    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
+    return F.substring(_col(ts).cast("string"), 1, 7)
 
 
 def floor_minutes(ts: Column | str, minutes: int) -> Column:

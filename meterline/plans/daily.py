@@ -28,10 +28,11 @@ from meterline.sources import trip_table as tt
 
 @dataclass(frozen=True)
 class TableChange:
-    """What a day does to the trip table: create, append or retire."""
+    """What a day does to the trip table: create, append or retire, or keep
+    it as it is."""
 
     action: str
-    value: str
+    value: str = ""
 
 
 # The demonstration schedule: a baseline month, two months of growth, then
@@ -53,15 +54,15 @@ ANALYTIC_JOBS = {
 
 
 def apply_change(spark: SparkSession, trips: DataFrame, table: str, change: TableChange) -> None:
-    """Apply one day's table change: create from a batch, append a batch, or
-    retire a month."""
+    """Apply one day's table change: create from a batch, append a batch,
+    retire a month, or none (``keep``)."""
     if change.action == "create":
         tt.create_or_replace(monthly_batch(trips, change.value), table)
     elif change.action == "append":
         tt.append_batch(spark, monthly_batch(trips, change.value), table)
     elif change.action == "retire":
         tt.retire_month(spark, table, change.value)
-    else:
+    elif change.action != "keep":
         raise ValueError(f"unknown table change {change.action!r}")
 
 
@@ -130,7 +131,7 @@ def daily_batch_run(
         ):
             counted = spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("rows_written")).select(
                 F.lit(date).alias("run_date"),
-                F.lit(f"{change.action} {change.value}").alias("table_change"),
+                F.lit(f"{change.action} {change.value}".strip()).alias("table_change"),
                 F.lit(job_type).alias("job_type"),
                 F.lit(folder).alias("output_path"),
                 "rows_written",
@@ -142,3 +143,33 @@ def daily_batch_run(
 def run_daily_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the default four-day schedule on the tables in ``tables_dir``."""
     return daily_batch_run(spark, tables_dir)
+
+
+FIVE_DAYS = (*DEFAULT_SCHEDULE, TableChange("keep"))
+
+FIVE_DAY_SCHEDULE_SQL = """
+WITH t AS (SELECT *, strftime(tpep_pickup_datetime, '%Y-%m') AS month FROM trip_records),
+days AS (
+    SELECT 1 AS run_day, * FROM t WHERE source_batch = '2023-01'
+    UNION ALL SELECT 2, * FROM t WHERE source_batch IN ('2023-01', '2023-02')
+    UNION ALL SELECT 3, * FROM t WHERE source_batch IN ('2023-01', '2023-02', '2023-03')
+    UNION ALL SELECT d, t.* FROM t, (VALUES (4), (5)) v(d)
+    WHERE source_batch IN ('2023-01', '2023-02', '2023-03') AND month IS DISTINCT FROM '2023-01'
+)
+SELECT run_day, PULocationID, payment_type,
+       CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_revenue, count(*) AS trip_count
+FROM days GROUP BY ALL
+"""
+
+
+def run_five_day_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the workflow for five days on one table: a baseline month, two
+    months of growth, the oldest month retired, and a day without a change.
+    Returns each day's revenue per zone and payment type, read back from the
+    day's output folder, with its ``run_day``."""
+    days = daily_batch_run(spark, tables_dir, FIVE_DAYS).where(F.col("job_type") == "zone_revenue")
+    result = None
+    for day, row in enumerate(days.orderBy("run_date").collect(), start=1):  # one row per day
+        own = spark.read.parquet(row.output_path).select(F.lit(day).alias("run_day"), "*")
+        result = own if result is None else result.unionByName(own)
+    return result

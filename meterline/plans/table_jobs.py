@@ -69,10 +69,11 @@ def append_trip_batch(spark: SparkSession, tables_dir: str, database: str | None
 
 
 def load_full_table(spark: SparkSession, trips: DataFrame, table: str) -> None:
-    """Create the table from every batch: the first creates it, the rest append."""
-    tt.create_or_replace(monthly_batch(trips, FIRST_BATCH), table)
-    for batch_id in LATER_BATCHES:
-        tt.append_batch(spark, monthly_batch(trips, batch_id), table)
+    """Fill the table with every trip: the first batch creates it, all other
+    rows, whatever their batch, are appended."""
+    first = F.col("source_batch").eqNullSafe(F.lit(FIRST_BATCH))
+    tt.create_or_replace(tt.with_month(trips.where(first)), table)
+    tt.append_batch(spark, tt.with_month(trips.where(~first)), table)
 
 
 def retire_trip_month(
@@ -134,7 +135,7 @@ def idempotent_batch_load(
 
 
 def compact_trip_table(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
-    """Load all batches (three appends leave several files per month), then
+    """Load all batches (each leaves files of its own per month), then
     compact every month partition into a few large files."""
     table = f"{_database(spark, database, 'compact_trip_table')}.trips"
     load_full_table(spark, files.trip_records(spark, tables_dir), table)
@@ -142,6 +143,28 @@ def compact_trip_table(spark: SparkSession, tables_dir: str, database: str | Non
     return _read_back(spark, table)
 
 
+MONTHLY_TABLE_ROLLOVER_SQL = f"""
+SELECT * FROM ({_WITH_MONTH_SQL}) WHERE month IS DISTINCT FROM '2023-01'
+UNION ALL BY NAME
+SELECT * RENAME (Airport_fee AS airport_fee), '2023-04' AS source_batch,
+       strftime(tpep_pickup_datetime, '%Y-%m') AS month FROM next_trip_batch
+"""
+
+
+def monthly_table_rollover(
+    spark: SparkSession, tables_dir: str, database: str | None = None, retired: str = "2023-01", next_batch: str = "2023-04"
+) -> DataFrame:
+    """Move the full table on by a month: retire the oldest month, compact the
+    others and append the next batch file as it was delivered."""
+    table = f"{_database(spark, database, 'monthly_table_rollover')}.trips"
+    load_full_table(spark, files.trip_records(spark, tables_dir), table)
+    tt.retire_month(spark, table, retired)
+    tt.compact(spark, table)
+    delivered = spark.read.parquet(f"{tables_dir.rstrip('/')}/next_trip_batch.parquet")
+    tt.append_batch(spark, tt.with_month(delivered.withColumn("source_batch", F.lit(next_batch))), table)
+    return _read_back(spark, table)
+
+
 VALIDATE_OUTPUT_COLUMNS = [*files.TRIP_COLUMNS, "reject_reason"]
 
 

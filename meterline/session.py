@@ -2,8 +2,9 @@
 
 Jobs that write (tables, output folders, checkpoints, saved models) put
 their files under the shared folder the cluster names in
-``spark.checkpoint.dir``. When a session has none (a laptop or a test
-run), one is created once per session under the system temp folder.
+``spark.checkpoint.dir``. When a local session has none (a laptop or a test
+run), one is created once per session under the system temp folder; on a
+cluster, where machines do not see each other's folders, it must be set.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get(_CHECKPOINT_KEY, None)
         if not root:
+            if spark.sparkContext.master.split("[")[0] != "local":
+                raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines share")
             root = tempfile.mkdtemp(prefix="meterline-")
             spark.conf.set(_CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)

@@ -7,6 +7,10 @@ over the cluster and whole partitions are dropped without rewriting data.
 A ``month`` partition holds the rows whose pickup falls in that month,
 whichever batch file brought them; a null pickup gives a null month, which
 is stored as its own partition.
+
+Every partition, when it is created or rewritten, gets a new folder next to
+the table's own. Files that an earlier state of the table left behind are
+therefore never read again.
 """
 
 from __future__ import annotations
@@ -18,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.columns import month_key
-from meterline.session import scratch_path
 
 PARTITION_COLUMN = "month"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Type changes a batch may bring into an existing column: only widening.
+# Type changes a batch may bring into an existing column: only those that
+# lose nothing.
 _WIDENING = {
     (T.ByteType, T.ShortType),
     (T.ByteType, T.IntegerType),
@@ -31,6 +36,9 @@ _WIDENING = {
     (T.ShortType, T.LongType),
     (T.IntegerType, T.LongType),
     (T.FloatType, T.DoubleType),
+    (T.ByteType, T.DoubleType),
+    (T.ShortType, T.DoubleType),
+    (T.IntegerType, T.DoubleType),
 }
 
 
@@ -49,16 +57,39 @@ def _rebalanced(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+def _new_files(spark: SparkSession, table: str) -> str:
+    """An unused folder for files of ``table``, beside the table's own."""
+    database, _, name = table.replace("`", "").rpartition(".")
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{root.rstrip('/')}/{name}_files/{uuid.uuid4().hex}"
+
+
+def _add_months(spark: SparkSession, table: str, rows: DataFrame, files: str | None = None) -> None:
+    """Create the partitions that ``rows`` need and ``table`` lacks, each with
+    a folder under ``files`` (by default a new, empty one)."""
+    files = files or _new_files(spark, table)
+    have = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for (month,) in rows.select(PARTITION_COLUMN).distinct().collect():  # one row per month
+        folder = f"{PARTITION_COLUMN}={_NULL_PARTITION if month is None else month}"
+        if folder not in have:
+            clause = f"{PARTITION_COLUMN} = {'NULL' if month is None else _sql_str(month)}"
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({clause}) LOCATION '{files}/{folder}'")
+
+
 def create_or_replace(df: DataFrame, table: str) -> None:
     """Create ``table`` from ``df`` partitioned by month, replacing any earlier
-    table together with its rows and schema."""
-    (
-        _rebalanced(df, PARTITION_COLUMN)
-        .write.mode("overwrite")
-        .format("parquet")
-        .partitionBy(PARTITION_COLUMN)
-        .saveAsTable(table)
-    )
+    table together with its rows and schema.
+
+    The rows are written first, so a failed write leaves the old table as it
+    was; the table is then replaced by catalog changes alone.
+    """
+    spark = df.sparkSession
+    files = _new_files(spark, table)
+    _rebalanced(df, PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(files)
+    empty = df.limit(0).write.format("parquet").partitionBy(PARTITION_COLUMN)
+    empty.mode("overwrite").saveAsTable(table)
+    _add_months(spark, table, spark.read.schema(spark.table(table).schema).parquet(files), files)
+    spark.catalog.refreshTable(table)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -67,24 +98,30 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def _check_batch(batch: T.StructType, table: T.StructType) -> None:
-    table_fields = {f.name: f for f in table.fields}
-    batch_fields = {f.name: f for f in batch.fields}
-    extra = [n for n in batch_fields if n not in table_fields]
-    missing = [n for n in table_fields if n not in batch_fields]
-    if extra:
+def _fitted(batch: DataFrame, table: T.StructType) -> DataFrame:
+    """The batch with the table's columns, names and types.
+
+    Names match whatever their order and letter case. An unknown, missing or
+    doubled column and a type that could lose values raise
+    :class:`BatchSchemaError`.
+    """
+    table_fields = {f.name.lower(): f for f in table.fields}
+    names = [f.name.lower() for f in batch.schema.fields]
+    if doubled := sorted({n for n in names if names.count(n) > 1}):
+        raise BatchSchemaError(f"batch has columns more than once: {doubled}")
+    if extra := [n for n in names if n not in table_fields]:
         raise BatchSchemaError(f"batch has columns the table lacks: {extra}")
-    if missing:
+    if missing := [f.name for n, f in table_fields.items() if n not in names]:
         raise BatchSchemaError(f"batch lacks table columns: {missing}")
-    for name, field in batch_fields.items():
-        have, want = type(field.dataType), type(table_fields[name].dataType)
-        if field.dataType == table_fields[name].dataType or have is T.NullType:
+    for field in batch.schema.fields:
+        target = table_fields[field.name.lower()].dataType
+        if field.dataType == target or isinstance(field.dataType, T.NullType):
             continue
-        if (have, want) not in _WIDENING:
+        if (type(field.dataType), type(target)) not in _WIDENING:
             raise BatchSchemaError(
-                f"column {name}: {field.dataType.simpleString()} does not fit "
-                f"{table_fields[name].dataType.simpleString()}"
+                f"column {field.name}: {field.dataType.simpleString()} does not fit {target.simpleString()}"
             )
+    return batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.fields])
 
 
 def append_batch(spark: SparkSession, df: DataFrame, table: str) -> None:
@@ -97,10 +134,9 @@ def append_batch(spark: SparkSession, df: DataFrame, table: str) -> None:
     """
     if not spark.catalog.tableExists(table):
         raise BatchSchemaError(f"table {table} does not exist")
-    target = spark.table(table).schema
-    _check_batch(df.schema, target)
-    aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-    _rebalanced(aligned, PARTITION_COLUMN).write.insertInto(table)
+    rows = _fitted(df, spark.table(table).schema)
+    _add_months(spark, table, rows)
+    _rebalanced(rows, PARTITION_COLUMN).write.insertInto(table)
     spark.catalog.refreshTable(table)
 
 
@@ -122,13 +158,12 @@ def reload_month(spark: SparkSession, table: str, batch: DataFrame, month: str)
 
     Afterwards the month's partition holds exactly the batch rows of that
     month; the statement names the partition, so every other partition is
-    left untouched and an empty result still clears the month.
+    left untouched and an empty result still clears the month. The batch is
+    checked like one that is appended.
     """
-    target = spark.table(table).schema
-    cols = [f for f in target.fields if f.name != PARTITION_COLUMN]
-    rows = batch.where(F.col(PARTITION_COLUMN) == F.lit(month)).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in cols]
-    )
+    rows = _fitted(batch, spark.table(table).schema).where(F.col(PARTITION_COLUMN) == F.lit(month))
+    _add_months(spark, table, rows)
+    rows = rows.drop(PARTITION_COLUMN)
     view = f"reload_{uuid.uuid4().hex[:12]}"
     rows.createOrReplaceTempView(view)
     try:
@@ -146,7 +181,7 @@ def replace_rows(spark: SparkSession, table: str, rows: DataFrame, target_file_b
     partial state.
 
     ``rows`` (which may read the table itself) is written once to a new
-    folder under the work folder, laid out like the table. The table, or for
+    folder beside the table's own, laid out like the table. The table, or for
     a partitioned table each partition, is then pointed at its new files
     with one catalog update, so a reader sees either the old files or the
     new ones. Every partition of ``rows`` must already exist in the table;
@@ -156,7 +191,7 @@ def replace_rows(spark: SparkSession, table: str, rows: DataFrame, target_file_b
     """
     spark.catalog.refreshTable(table)
     parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    staging = scratch_path(spark, "rewrite")
+    staging = _new_files(spark, table)
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     previous = spark.conf.get(key, None)
     if target_file_bytes is not None:
@@ -197,7 +232,7 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = 256 * 1024
 
 
 def _partition_literal(value: str) -> str:
-    if value == "__HIVE_DEFAULT_PARTITION__":
+    if value == _NULL_PARTITION:
         return "NULL"
     return _sql_str(value)
 
@@ -221,24 +256,32 @@ def loaded_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(_ledger(table))
 
 
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def load_batch_once(
     spark: SparkSession,
     table: str,
     batch_id: str,
     batch: DataFrame,
     batch_column: str = BATCH_COLUMN,
+    partition_by_batch: bool = False,
 ) -> bool:
     """Load one batch into ``table`` unless it is already recorded as loaded.
 
-    The table is partitioned by month and then by batch, so a load writes
-    only the ``(month, source_batch = batch_id)`` partitions. A load runs as a
-    dynamic partition overwrite: a retry after a stop, even after a partial
-    write, replaces that batch's partitions instead of adding to them, and
-    rows of other batches are never touched. The batch is recorded in a
-    ledger table kept next to the trip table only after its write has
-    committed. ``batch_column`` names the column that carries the batch id
-    (the batch file's ``source_batch`` by default). Returns whether the
-    batch was written.
+    ``batch_column`` names the column that carries the batch id. The batch is
+    recorded in a ledger table kept next to the trip table only after its
+    write has committed. Rows of the batch that are in the table without
+    being recorded come from a load that was stopped, and are replaced; rows
+    of other batches are never touched. Returns whether the batch was
+    written.
+
+    A missing table is created, partitioned by month. With
+    ``partition_by_batch`` it is partitioned by month and batch, which suits
+    many small batches: a repeated load then replaces only its own
+    partitions. A table with other partition columns raises
+    :class:`BatchSchemaError`.
     """
     ledger = _ledger(table)
     if not spark.catalog.tableExists(ledger):
@@ -249,22 +292,33 @@ def load_batch_once(
     if spark.table(ledger).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return False
     rows = batch.withColumn(batch_column, F.lit(batch_id))
+    layout = [PARTITION_COLUMN, batch_column] if partition_by_batch else [PARTITION_COLUMN]
     if not spark.catalog.tableExists(table):
-        # Create the table empty first, so the first load is the same
-        # retry-safe partition overwrite as every later one.
-        rows.limit(0).write.format("parquet").partitionBy(PARTITION_COLUMN, batch_column).saveAsTable(table)
-    target = spark.table(table).schema
-    _check_batch(rows.schema, target)
-    aligned = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _rebalanced(aligned, PARTITION_COLUMN).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        # Create the table empty first, so the first load is like any other.
+        rows.limit(0).write.format("parquet").partitionBy(*layout).saveAsTable(table)
+    if (have := _partition_columns(spark, table)) != layout:
+        raise BatchSchemaError(f"table {table} is partitioned by {have}, not by {layout}")
+    if partition_by_batch:
+        _overwrite_own_partitions(spark, table, rows)
+    else:
+        current = read_table(spark, table)
+        if current.where(F.col(batch_column) == batch_id).limit(1).count() > 0:
+            replace_rows(spark, table, current.where(~F.col(batch_column).eqNullSafe(F.lit(batch_id))))
+        append_batch(spark, rows, table)
     spark.createDataFrame([(batch_id,)], "batch_id string").withColumn(
         "loaded_at", F.current_timestamp()
     ).write.insertInto(ledger)
     spark.catalog.refreshTable(table)
     spark.catalog.refreshTable(ledger)
     return True
+
+
+def _overwrite_own_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Write the partitions that ``rows`` have and leave all others alone."""
+    fitted = _fitted(rows, spark.table(table).schema)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        _rebalanced(fitted, PARTITION_COLUMN).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

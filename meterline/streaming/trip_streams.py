@@ -18,6 +18,7 @@ overwrites its own folder, so replays never double the output:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -274,11 +275,15 @@ INGEST_COLUMN = "ingest_batch"
 def start_table_ingest(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Append each micro-batch to ``table`` (partitioned by month, then by
     micro-batch) with :func:`meterline.sources.trip_table.load_batch_once`,
-    so a replayed micro-batch is skipped or replaces its own partitions."""
+    so a replayed micro-batch is skipped or replaces its own partitions. Loads
+    are recorded per checkpoint, so several streams can fill one table."""
+    stream_id = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tt.load_batch_once(spark, table, f"{batch_id:012d}", tt.with_month(batch), batch_column=INGEST_COLUMN)
+        load_id = f"{stream_id}-{batch_id:012d}"
+        tt.load_batch_once(
+            batch.sparkSession, table, load_id, tt.with_month(batch), batch_column=INGEST_COLUMN, partition_by_batch=True
+        )
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)

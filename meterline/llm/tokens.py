@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import regex
 
 #: Words and word parts remembered per Python worker (about 150 bytes each).
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 _SPACE_RUN = re.compile(r" \s")
 #: How a byte-level BPE cuts text before it merges bytes.
@@ -38,6 +38,19 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class Remembered(dict):
+    """Values worked out once, and forgotten together when there are many."""
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        self._work_out = work_out
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        found = self[word] = self._work_out(word)
+        return found
+
+
 class IdEncoder:
     """Turns texts into little-endian unsigned 32-bit ids.
 
@@ -52,35 +65,30 @@ class IdEncoder:
 
         self._merge = Tokenizer.from_str(tokenizer_json).model.tokenize
         self._letters = _byte_letters()
-        self._parts: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._parts = Remembered(self._encode_part)
+        self._words = Remembered(lambda word: self._encode(" " + word))
 
-    def _part(self, part: str) -> bytes:
-        ids = self._parts.get(part)
-        if ids is None:
-            merged = self._merge(part.encode().decode("latin-1").translate(self._letters))
-            ids = self._parts[part] = np.array([token.id for token in merged], dtype="<u4").tobytes()
-        return ids
+    def _encode_part(self, part: str) -> bytes:
+        if part.isascii() and part.isprintable():
+            letters = part.replace(" ", self._letters[32])
+        else:
+            letters = part.encode().decode("latin-1").translate(self._letters)
+        ids = [token.id for token in self._merge(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode(self, text: str) -> bytes:
-        return b"".join(map(self._part, _WORD_PARTS.findall(text)))
+        return b"".join(map(self._parts.__getitem__, _WORD_PARTS.findall(text)))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, as bytes; a null text has none."""
-        words = self._words
         for text in texts:
-            if len(words) > REMEMBERED_WORDS or len(self._parts) > REMEMBERED_WORDS:
-                words.clear()
-                self._parts.clear()
             if not text:
                 yield b""
             elif _SPACE_RUN.search(text):
                 yield self._encode(text)
             else:
                 first, *rest = text.split(" ")
-                for word in set(rest).difference(words):
-                    words[word] = self._encode(" " + word)
-                yield self._encode(first) + b"".join(map(words.__getitem__, rest))
+                yield self._encode(first) + b"".join(map(self._words.__getitem__, rest))
 
 
 @lru_cache(maxsize=2)

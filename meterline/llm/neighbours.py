@@ -29,6 +29,8 @@ TASK_VECTORS, TASK_QUERIES = 50_000, 20_000
 BLOCK_COLUMNS = 16
 #: Width of the test: larger values abandon fewer candidates wrongly.
 TEST_WIDTH = 2.1
+#: Below this share of candidates, the others are no longer summed.
+FEW_LEFT = 0.1
 _PAIRS_AT_ONCE = 4_000_000
 
 
@@ -61,33 +63,44 @@ def scan(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, wanted: int)
     turn = rotation(size)
     unit_queries, unit_vectors = _unit(queries), _unit(vectors)
     q, v = unit_queries @ turn, unit_vectors @ turn
-    first = min(BLOCK_COLUMNS, size)
 
     def exact(i: np.ndarray, j: np.ndarray) -> np.ndarray:  # row by row, so equal vectors get equal values
         lengths = np.sqrt((queries[i] ** 2).sum(axis=1)) * np.sqrt((vectors[j] ** 2).sum(axis=1))
         return (queries[i] * vectors[j]).sum(axis=1) / lengths
 
+    def nearest_so_far(sums: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """A bound on the distance of the last wanted vector: the whole
+        distances of those that are nearest by the columns seen."""
+        likely = np.argpartition(sums, min(wanted, len(v)) - 1, axis=1)[:, :wanted]
+        if likely.shape[1] < wanted:
+            return np.full(len(part), np.inf)
+        whole = ((part[:, None] - v[likely]) ** 2).sum(axis=2)
+        whole[np.isinf(np.take_along_axis(sums, likely, axis=1))] = np.inf
+        return whole.max(axis=1) * (1 + 1e-9) + 1e-9  # rounding must not cost a tie
+
     found = []
     step = max(1, _PAIRS_AT_ONCE // max(1, len(vectors)))
     for start in range(0, len(queries), step):
         part = q[start : start + step]
-        sums = (part[:, :first] ** 2).sum(axis=1)[:, None] + (v[:, :first] ** 2).sum(axis=1) - 2 * part[:, :first] @ v[:, :first].T
+        sums = np.zeros((len(part), len(v)))
         rows = np.flatnonzero(own[start : start + step] >= 0)
         sums[rows, own[start + rows]] = np.inf
-        likely = np.argpartition(sums, min(wanted, len(v)) - 1, axis=1)[:, :wanted]
-        i = np.repeat(np.arange(len(part)), likely.shape[1])
-        whole = ((part[i] - v[likely.ravel()]) ** 2).sum(axis=1).reshape(likely.shape)
-        whole[np.isinf(np.take_along_axis(sums, likely, axis=1))] = np.inf
-        limit = whole.max(axis=1) if likely.shape[1] == wanted else np.full(len(part), np.inf)
-        limit = limit * (1 + 1e-9) + 1e-9  # rounding must not cost a tie
-        i, j = np.nonzero(sums * (size / first) <= (limit * (1 + TEST_WIDTH / math.sqrt(first)) ** 2)[:, None])
-        total = sums[i, j]
-        for at in range(first, size, BLOCK_COLUMNS):
+        limit, i = np.full(len(part), np.inf), None
+        for at in range(0, size, BLOCK_COLUMNS):
             seen = min(at + BLOCK_COLUMNS, size)
-            total = total + ((part[i, at:seen] - v[j, at:seen]) ** 2).sum(axis=1)
             width = 1 if seen == size else 1 + TEST_WIDTH / math.sqrt(seen)
-            stays = total * (size / seen) <= limit[i] * width**2
-            i, j, total = i[stays], j[stays], total[stays]
+            if i is None:  # most are still candidates: the block is summed for all at once
+                a, b = part[:, at:seen], v[:, at:seen]
+                sums += (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T
+                limit = np.minimum(limit, nearest_so_far(sums, part))
+                stays = sums <= (limit * (width**2 * seen / size))[:, None]
+                if seen == size or stays.mean() < FEW_LEFT:
+                    i, j = np.nonzero(stays)
+                    total = sums[i, j]
+            else:
+                total = total + ((part[i, at:seen] - v[j, at:seen]) ** 2).sum(axis=1)
+                stays = total <= limit[i] * (width**2 * seen / size)
+                i, j, total = i[stays], j[stays], total[stays]
         stays = np.isfinite(total)
         found.append((i[stays] + start, j[stays]))
     i, j = (np.concatenate(parts) for parts in zip(*found, strict=True))

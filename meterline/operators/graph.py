@@ -33,7 +33,8 @@ def pagerank(
     loops allowed). Nodes are ``nodes`` (a ``node`` column) when given, else
     every ``src`` and ``dst``; they must include both. A node without out
     edges spreads its rank evenly over all nodes. Returns ``node`` and
-    ``rank``; ranks sum to 1.
+    ``rank``; ranks sum to 1. Raises an error if ranks still move by more than
+    ``tolerance`` after ``max_iterations``.
     """
     work_root(spark)  # makes sure a checkpoint folder is set
     if nodes is None:
@@ -71,7 +72,7 @@ def pagerank(
             moved = new.agg(F.max(F.try_divide(F.abs(F.col("rank") - F.col("old")), F.col("rank")))).first()[0]
             ranks = new.drop("old")
             if moved is None or moved < tolerance:
-                break
+                return ranks.select("node", "rank")
         else:
             ranks = new.drop("old")
-    return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still moved by {moved} after {max_iterations} iterations")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving trip files.
 
-Trip files land in a folder and are read as a stream (``readStream``), a
-few files per micro-batch. Progress and aggregation state live in a
+Trip files land in a folder and are read as a stream (``readStream``), up to
+a number of bytes per micro-batch. Progress and aggregation state live in a
 checkpoint folder, so a stopped job resumes where it left off.
 
 Sinks are written with ``foreachBatch`` into one sub-folder per micro-batch
@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,42 +65,20 @@ def file_source_path(path: str) -> str:
     return stripped
 
 
-def trip_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def trip_stream(spark: SparkSession, path: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """Trip rows from the Parquet files at ``path`` as a stream.
 
     The schema is taken once from the files (a footer read); each
-    micro-batch takes at most ``files_per_batch`` new files.
+    micro-batch takes new files of about ``batch_bytes`` in all.
     """
     schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(file_source_path(path))
     )
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None):
-    """Start streams inside this block to give their state ``partitions``
-    partitions. A stateful stream takes its partition count from
-    ``spark.sql.shuffle.partitions`` when first started and keeps it in its
-    checkpoint; restarts ignore the setting. ``None`` keeps the session's.
-    """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    if partitions is not None:
-        spark.conf.set(key, str(partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
-
-
-def _default_state_partitions(spark: SparkSession) -> int:
-    # One state partition per core of the cluster at first start.
-    return spark.sparkContext.defaultParallelism
-
-
 def _run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -171,8 +148,7 @@ def run_streaming_trip_counts(
     sink = sink or scratch_path(spark, "stream_trip_counts")
     checkpoint = checkpoint or scratch_path(spark, "stream_trip_counts_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    with state_partitions(spark, _default_state_partitions(spark)):
-        query = start_windowed_counts(stream, sink, checkpoint)
+    query = start_windowed_counts(stream, sink, checkpoint)
     _run_to_end(query)
     return read_windowed_counts(spark, sink)
 
@@ -227,8 +203,7 @@ def run_streaming_revenue_by_zone_payment(
     sink = sink or scratch_path(spark, "stream_revenue")
     checkpoint = checkpoint or scratch_path(spark, "stream_revenue_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    with state_partitions(spark, _default_state_partitions(spark)):
-        query = start_revenue_totals(stream, sink, checkpoint)
+    query = start_revenue_totals(stream, sink, checkpoint)
     _run_to_end(query)
     return read_revenue_totals(spark, sink)
 
@@ -261,8 +236,7 @@ def run_streaming_dedupe_trips(
     sink = sink or scratch_path(spark, "stream_dedupe")
     checkpoint = checkpoint or scratch_path(spark, "stream_dedupe_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    with state_partitions(spark, _default_state_partitions(spark)):
-        query = start_dedupe(stream, sink, checkpoint)
+    query = start_dedupe(stream, sink, checkpoint)
     _run_to_end(query)
     return read_sink_rows(spark, sink, files.TRIP_COLUMNS)
 
@@ -363,8 +337,7 @@ def run_streaming_late_trip_windows(
     sink = sink or scratch_path(spark, "stream_late_windows")
     checkpoint = checkpoint or scratch_path(spark, "stream_late_windows_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    with state_partitions(spark, _default_state_partitions(spark)):
-        query = start_hourly_with_watermark(stream, sink, checkpoint)
+    query = start_hourly_with_watermark(stream, sink, checkpoint)
     _run_to_end(query)
     cols = ["PULocationID", "hour_start", "trip_count", "total_revenue"]
     try:

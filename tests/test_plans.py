@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterline.plans import quality, trip_jobs, trip_reports
+from meterline.plans import quality, time_series, trip_jobs, trip_reports
 from meterline.sources import files
 
 
@@ -60,3 +60,21 @@ def test_sketches_merge_in_two_levels(tables):
         plan = _plan(df)
         assert plan.count("trip_records.parquet") == 1
         assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_windows_of_zones_run_on_seconds_not_on_trips(tables):
+    """A window's input is the aggregate per zone and second, so a busy zone
+    gives its task no more rows than its time span has seconds."""
+    trips = tables[0]
+    for job in (
+        trip_jobs.running_fare_by_zone,
+        time_series.running_fare_by_zone_month,
+        time_series.pickup_gap_by_zone,
+        time_series.zone_activity_sessions,
+    ):
+        plan = job(trips)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        at = [i for i, line in enumerate(plan) if "Window [" in line]
+        assert at
+        for i in at:
+            below = next(line for line in plan[i + 1 :] if "Window [" not in line and "Project [" not in line)
+            assert "Aggregate [" in below

@@ -9,13 +9,30 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.sources import files
 
 HOURS = list(range(24))
 
+HOURLY_DEMAND_FORECAST_SQL = """
+WITH m AS (SELECT DISTINCT source_batch AS month FROM trip_records WHERE source_batch IS NOT NULL), c AS (
+    SELECT PULocationID AS z, CAST(tpep_pickup_datetime AS DATE) AS d, hour(tpep_pickup_datetime) AS h, count(*) AS n
+    FROM trip_records WHERE strftime(tpep_pickup_datetime, '%Y-%m') IN (SELECT month FROM m) GROUP BY 1, 2, 3
+), g AS (
+    SELECT z, f, h FROM (SELECT DISTINCT z, d + CAST(k AS INTEGER) AS f FROM c, range(1, 8) t(k)), range(24) r(h)
+    WHERE strftime(f - 1, '%Y-%m') IN (SELECT month FROM m)
+), e AS (
+    SELECT g.z, g.f, g.h, coalesce(sum(n) FILTER (WHERE d < f), 0) / 7.0 AS forecast_trips,
+           CASE WHEN strftime(f, '%Y-%m') IN (SELECT month FROM m)
+                THEN CAST(coalesce(sum(n) FILTER (WHERE d = f), 0) AS BIGINT) END AS actual_trips
+    FROM g LEFT JOIN c ON c.z IS NOT DISTINCT FROM g.z AND c.h = g.h AND d BETWEEN f - 7 AND f GROUP BY 1, 2, 3
+)
+SELECT z AS PULocationID, f AS forecast_day, CAST(h AS INTEGER) AS hour, forecast_trips, actual_trips,
+       abs(forecast_trips - actual_trips) AS abs_error FROM e
+"""
+
 
 def hourly_profile(trips: DataFrame) -> DataFrame:
     """Per pickup zone: trips and the share of its trips in each hour of day
@@ -45,45 +62,47 @@ def zone_demand_clusters(trips: DataFrame, k: int = 5, seed: int = 3) -> DataFra
 
 def hourly_demand_forecast(trips: DataFrame, history_days: int = 7) -> DataFrame:
     """Forecast each zone's pickups per hour of the next day as the mean of
-    the same hour over the last ``history_days`` days (days without trips
+    the same hour over the last ``history_days`` days (hours without trips
     count 0), next to the actual count where that day is known.
 
-    One row per (zone, forecast day, hour) for every day following a day
-    with trips in that zone and hour; ``abs_error`` is null when the
-    forecast day lies beyond the data.
+    A day is known if a batch of its month was delivered (``source_batch``);
+    misdated pickups outside those months take no part. The day after each
+    known day has all 24 hours of every zone with a trip in the history
+    window. ``actual_trips`` and ``abs_error`` are null where the forecast
+    day is not known.
     """
     ts = F.col("tpep_pickup_datetime")
-    counts = (
+    months = trips.select(F.col("source_batch").alias("month")).where("month IS NOT NULL").distinct()
+
+    def in_month(day: Column) -> Column:
+        return F.date_format(day, "yyyy-MM") == F.col("month")
+
+    days = (
         trips.where(ts.isNotNull())
-        .groupBy("PULocationID", F.to_date(ts).alias("day"), F.hour(ts).alias("hour"))
-        .agg(F.count(F.lit(1)).alias("trips"))
+        .groupBy("PULocationID", F.to_date(ts).alias("day"))
+        .agg(F.array(*[F.count_if(F.hour(ts) == h) for h in HOURS]).alias("by_hour"))
+        .join(months, in_month(F.col("day")), "left_semi")
     )
-    w = Window.partitionBy("PULocationID", "hour").orderBy(F.unix_date("day")).rangeBetween(-(history_days - 1), 0)
-    forecasts = counts.select(
-        "PULocationID",
-        F.date_add("day", 1).alias("forecast_day"),
-        F.col("hour").cast("int").alias("hour"),
-        (F.sum("trips").over(w) / float(history_days)).alias("forecast_trips"),
+    # Each day counts towards the days it precedes and, 0 days ahead, as its own outcome.
+    ahead = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(history_days))).alias("ahead"))
+    hours = ahead.select(
+        "PULocationID", F.date_add("day", F.col("ahead")).alias("forecast_day"), "ahead", F.posexplode("by_hour").alias("hour", "trips")
     )
-    actual = counts.select(
-        F.col("PULocationID").alias("a_zone"), F.col("day").alias("a_day"), F.col("hour").alias("a_hour"),
-        F.col("trips").alias("a_trips"),
+    counts = hours.groupBy("PULocationID", "forecast_day", "hour").agg(
+        (F.sum(F.when(F.col("ahead") > 0, F.col("trips"))) / float(history_days)).alias("forecast_trips"),
+        F.sum(F.when(F.col("ahead") == 0, F.col("trips"))).alias("own_trips"),
     )
-    cond = (
-        forecasts["PULocationID"].eqNullSafe(actual["a_zone"])
-        & (forecasts["forecast_day"] == actual["a_day"])
-        & (forecasts["hour"] == actual["a_hour"])
+    forecasts = counts.where(F.col("forecast_trips").isNotNull()).join(
+        months, in_month(F.date_sub("forecast_day", 1)), "left_semi"
     )
-    last_day = counts.agg(F.max("day")).scalar()
-    joined = forecasts.join(actual, cond, "left")
-    actual_trips = F.when(F.col("forecast_day") <= last_day, F.coalesce(F.col("a_trips"), F.lit(0)))
-    return joined.select(
+    actual = F.when(F.col("month").isNotNull(), F.coalesce("own_trips", F.lit(0)))
+    return forecasts.join(months, in_month(F.col("forecast_day")), "left").select(
         "PULocationID",
         "forecast_day",
         "hour",
         "forecast_trips",
-        actual_trips.alias("actual_trips"),
-        F.abs(F.col("forecast_trips") - actual_trips).alias("abs_error"),
+        actual.alias("actual_trips"),
+        F.abs(F.col("forecast_trips") - actual).alias("abs_error"),
     )
 
 

@@ -4,14 +4,13 @@ Trip files land in a folder and are read as a stream (``readStream``), up to
 a number of bytes per micro-batch. Progress and aggregation state live in a
 checkpoint folder, so a stopped job resumes where it left off.
 
-Sinks are written with ``foreachBatch`` into one sub-folder per micro-batch
-id. A micro-batch that is replayed after a failure carries the same id and
+Other sinks than those of complete results have one sub-folder per micro-batch
+id, written with ``foreachBatch``. A micro-batch that is replayed after a failure carries the same id and
 overwrites its own folder, so replays never double the output:
 
 * running aggregates (``update`` mode) append changed rows per batch; the
   current result is the row of the latest batch for each key;
-* complete results (``complete`` mode) write a full snapshot per batch; the
-  current result is the latest snapshot;
+* complete results (``complete`` mode) replace what the sink holds;
 * de-duplicated rows (``append`` mode) are written once each.
 """
 
@@ -19,13 +18,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from meterline.functions.columns import cents, floor_minutes, wall_time
+from meterline.functions.columns import cents, floor_minutes, month_key, wall_time
 from meterline.session import database_for, scratch_path
 from meterline.sources import files
 from meterline.sources import trip_table as tt
@@ -42,13 +43,14 @@ FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2
 # Hourly zone counts that a single micro-batch over all trips finalises: the
 # hours that end at or before the watermark (latest pickup less two hours).
 LATE_TRIP_WINDOWS_ONE_BATCH_SQL = """
-WITH h AS (
+WITH t AS (
+    SELECT * FROM trip_records WHERE strftime(tpep_pickup_datetime, '%Y-%m') <= source_batch
+), h AS (
     SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS trip_count,
            CAST(sum(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_revenue
-    FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2
+    FROM t GROUP BY 1, 2
 )
-SELECT * FROM h
-WHERE hour_start + INTERVAL 1 HOUR <= (SELECT max(tpep_pickup_datetime) FROM trip_records) - INTERVAL 2 HOUR
+SELECT * FROM h WHERE hour_start + INTERVAL 1 HOUR <= (SELECT max(tpep_pickup_datetime) FROM t) - INTERVAL 2 HOUR
 """
 
 
@@ -85,6 +87,19 @@ def _run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB. Those that resume
+    keep the state store they began with."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_ID, F.lit(batch_id)).write.mode("overwrite").parquet(
@@ -165,29 +180,21 @@ def revenue_totals(stream: DataFrame) -> DataFrame:
 
 
 def start_revenue_totals(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Start the revenue stream into ``sink`` (a full snapshot per
-    micro-batch), processing what is available."""
+    """Start the revenue stream, processing what is available. Each
+    micro-batch replaces the result in ``sink``."""
     return (
         revenue_totals(stream)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(sink))
+        .foreachBatch(lambda result, _: files.write_parquet(result, sink))
         .trigger(availableNow=True)
         .start()
     )
 
 
-def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
-    """The most recent complete snapshot written to a complete-mode sink."""
-    rows = spark.read.parquet(sink)
-    newest = rows.agg(F.max(BATCH_ID)).scalar()
-    return rows.where(F.col(BATCH_ID) == newest).drop(BATCH_ID)
-
-
 def read_revenue_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest revenue snapshot in ``sink``, revenue in dollars."""
-    snap = latest_snapshot(spark, sink)
-    return snap.select(
+    """The current revenue totals in ``sink``, revenue in dollars."""
+    return spark.read.parquet(sink).select(
         "PULocationID",
         "payment_type",
         (F.col("revenue_cents") / 100.0).alias("total_revenue"),
@@ -199,7 +206,7 @@ def run_streaming_revenue_by_zone_payment(
     spark: SparkSession, tables_dir: str, sink: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Stream the trip files into revenue per zone and payment type
-    (complete mode) and return the latest complete snapshot."""
+    (complete mode) and return the current result."""
     sink = sink or scratch_path(spark, "stream_revenue")
     checkpoint = checkpoint or scratch_path(spark, "stream_revenue_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
@@ -212,15 +219,17 @@ def run_streaming_revenue_by_zone_payment(
 
 
 def start_dedupe(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Emit each distinct row once; the seen rows are checkpointed state."""
-    return (
+    """Emit each distinct row once; the seen rows are checkpointed state,
+    kept on disk rather than in the executors' memory."""
+    writer = (
         stream.dropDuplicates()
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_batch_writer(sink))
         .trigger(availableNow=True)
-        .start()
     )
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def read_sink_rows(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
@@ -291,14 +300,18 @@ def event_time(ts_ntz: str) -> Column:
     return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), F.col(ts_ntz)))
 
 
+def has_possible_time() -> Column:
+    """Whether a trip's pickup is known and no later than its batch's month."""
+    return F.coalesce(month_key("tpep_pickup_datetime") <= F.col("source_batch"), F.lit(False))
+
+
 def hourly_counts_with_watermark(stream: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Hourly trips per pickup zone, finalised once the watermark (the
     latest pickup seen minus ``delay``) passes the hour's end. Trips older
     than the watermark when they arrive are dropped, and finished hours'
-    state is released, so state stays bounded."""
-    events = stream.where(F.col("tpep_pickup_datetime").isNotNull()).withColumn(
-        "__event_time", event_time("tpep_pickup_datetime")
-    )
+    state is released, so state stays bounded. Trips without a possible time
+    are left out: one dated months ahead would make all that follow late."""
+    events = stream.where(has_possible_time()).withColumn("__event_time", event_time("tpep_pickup_datetime"))
     agg = (
         events.withWatermark("__event_time", delay)
         .groupBy("PULocationID", F.window("__event_time", "1 hour"))
@@ -326,19 +339,32 @@ def start_hourly_with_watermark(stream: DataFrame, sink: str, checkpoint: str, d
     )
 
 
+def start_misdated_trips(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Start the stream of trips that the hourly counts leave out for want of
+    a possible time, for someone to look into."""
+    return (
+        stream.where(~has_possible_time())
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_batch_writer(sink))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def run_streaming_late_trip_windows(
     spark: SparkSession, tables_dir: str, sink: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Hourly zone counts over the trip stream with a two-hour watermark.
 
     Finalised hours are appended to the sink; hours still open when the
-    input ends stay in state until later data moves the watermark.
+    input ends stay in state until later data moves the watermark. Trips
+    without a possible time go to ``<sink>-misdated``.
     """
     sink = sink or scratch_path(spark, "stream_late_windows")
     checkpoint = checkpoint or scratch_path(spark, "stream_late_windows_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    query = start_hourly_with_watermark(stream, sink, checkpoint)
-    _run_to_end(query)
+    _run_to_end(start_misdated_trips(stream, f"{sink}-misdated", f"{checkpoint}-misdated"))
+    _run_to_end(start_hourly_with_watermark(stream, sink, checkpoint))
     cols = ["PULocationID", "hour_start", "trip_count", "total_revenue"]
     try:
         return read_sink_rows(spark, sink, cols)

@@ -1,10 +1,12 @@
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from meterline.models import demand, fares, tips
 from meterline.plans import daily
 from meterline.plans.graph import run_zone_flow_pagerank
-from oracle import duckdb_rows
+from oracle import assert_same_rows, duckdb_rows
 
 
 def _numpy_pagerank(nodes, edges, d=0.85):
@@ -85,28 +87,28 @@ def test_demand_clusters_cover_every_zone(spark, sf0001):
     assert all(0 <= r.peak_hour <= 23 for r in rows)
 
 
-def test_forecast_is_trailing_mean(spark, sf0001):
-    out = demand.run_hourly_demand_forecast(spark, sf0001)
-    _, want = duckdb_rows(
-        sf0001,
-        """
-        WITH c AS (SELECT PULocationID z, CAST(tpep_pickup_datetime AS DATE) d,
-                          hour(tpep_pickup_datetime) h, count(*) n
-                   FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2, 3)
-        SELECT a.z, a.d + 1, a.h, sum(b.n) / 7.0 FROM c a JOIN c b
-          ON a.z IS NOT DISTINCT FROM b.z AND a.h = b.h AND b.d BETWEEN a.d - 6 AND a.d
-        GROUP BY 1, 2, 3
-        """,
+def test_forecast_matches_duckdb(spark, sf0001):
+    assert assert_same_rows(demand.run_hourly_demand_forecast(spark, sf0001), sf0001, demand.HOURLY_DEMAND_FORECAST_SQL) > 0
+
+
+def test_forecast_covers_quiet_hours_and_ignores_misdated_trips(spark):
+    """Zone 1 is busy at 9 on six days, then quiet on the last day of the
+    month; one of its trips is dated two months later."""
+    times = [dt.datetime(2023, 1, day, 9, 5) for day in range(25, 31)] + [dt.datetime(2023, 1, 31, 20), dt.datetime(2023, 3, 9)]
+    trips = spark.createDataFrame(
+        [(1, t, "2023-01") for t in times], "PULocationID long, tpep_pickup_datetime timestamp_ntz, source_batch string"
     )
-    got = {(r.PULocationID, r.forecast_day, r.hour): r.forecast_trips for r in out.collect()}
-    assert len(got) == len(want)
-    for z, d, h, f in want:
-        assert abs(got[(z, d, h)] - f) < 1e-9
+    rows = {(r.forecast_day, r.hour): r for r in demand.hourly_demand_forecast(trips).collect()}
+    next_day = {hour: r for (day, hour), r in rows.items() if day == dt.date(2023, 2, 1)}
+    assert sorted(next_day) == list(range(24))
+    assert next_day[9].forecast_trips == 6 / 7 and next_day[20].forecast_trips == 1 / 7 and next_day[3].forecast_trips == 0
+    assert all(r.actual_trips is None and r.abs_error is None for r in next_day.values())
+    assert rows[dt.date(2023, 1, 31), 9].actual_trips == 0
+    assert max(day for day, _ in rows) == dt.date(2023, 2, 1)
 
 
 def test_daily_batch_run_writes_every_job_each_day(spark, sf0001):
     from meterline.plans import trip_jobs
-    from oracle import assert_same_rows
 
     report = daily.run_daily_batch_run(spark, sf0001).collect()
     assert len(report) == 4 * len(daily.ANALYTIC_JOBS)
@@ -124,24 +126,6 @@ def test_daily_batch_run_writes_every_job_each_day(spark, sf0001):
     assert_same_rows(spark.read.parquet(folders[(4, "zone_revenue")]), sf0001, day4)
 
 
-def test_forecast_actuals_and_errors(spark, sf0001):
-    rows = demand.run_hourly_demand_forecast(spark, sf0001).collect()
-    _, counts = duckdb_rows(
-        sf0001,
-        "SELECT PULocationID, CAST(tpep_pickup_datetime AS DATE), hour(tpep_pickup_datetime), count(*) "
-        "FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2, 3",
-    )
-    actual = {(z, d, h): n for z, d, h, n in counts}
-    last_day = max(d for _, d, _, _ in counts)
-    for r in rows:
-        if r.forecast_day > last_day:
-            assert r.actual_trips is None and r.abs_error is None
-        else:
-            want = actual.get((r.PULocationID, r.forecast_day, r.hour), 0)
-            assert r.actual_trips == want
-            assert abs(r.abs_error - abs(r.forecast_trips - want)) < 1e-9
-
-
 def test_demand_clusters_are_repeatable(spark, sf0001):
     first = sorted(tuple(r) for r in demand.run_zone_demand_clusters(spark, sf0001).collect())
     second = sorted(tuple(r) for r in demand.run_zone_demand_clusters(spark, sf0001).collect())
@@ -151,7 +135,6 @@ def test_demand_clusters_are_repeatable(spark, sf0001):
 def test_daily_batch_run_logs_each_days_records(spark, sf0001):
     from meterline.plans import runs
     from meterline.session import scratch_path
-    from oracle import assert_same_rows
 
     log = scratch_path(spark, "daily_log")
     daily.daily_batch_run(spark, sf0001, log_path=log).collect()

@@ -91,3 +91,29 @@ def test_late_windows_produce_closed_hours(spark, sf0001):
     assert rows
     for r in rows:
         assert 0 < r.trip_count <= batch[(r.PULocationID, r.hour_start)]
+
+
+def test_misdated_trips_do_not_close_later_months(spark, sf0001):
+    """Monthly files arrive one by one, and the first has a trip dated months ahead."""
+    root = tempfile.mkdtemp(prefix="monthly-")
+    trips = spark.read.parquet(f"{sf0001}/trip_records.parquet")
+    for month in ("2023-01", "2023-02", "2023-03"):
+        trips.where(F.col("source_batch") == month).coalesce(1).write.parquet(f"{root}/in/{month}")
+
+    def stream():
+        return spark.readStream.schema(trips.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
+
+    ts._run_to_end(ts.start_misdated_trips(stream(), f"{root}/misdated", f"{root}/misdated-ck"))
+    ts._run_to_end(ts.start_hourly_with_watermark(stream(), f"{root}/hours", f"{root}/hours-ck"))
+    hours = spark.read.parquet(f"{root}/hours")
+    counted = {r.m: r.n for r in hours.groupBy(F.month("hour_start").alias("m")).agg(F.sum("trip_count").alias("n")).collect()}
+    delivered = trips.where((F.col("source_batch") == "2023-03") & (F.month("tpep_pickup_datetime") == 3)).count()
+    assert 0.95 * delivered < counted[3] <= delivered
+    assert spark.read.parquet(f"{root}/misdated").count() == trips.where(~ts.has_possible_time()).count() > 0
+
+
+def test_new_checkpoint_replaces_the_complete_result(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="complete-")
+    for checkpoint in ("first", "second"):
+        out = ts.run_streaming_revenue_by_zone_payment(spark, sf0001, sink=f"{root}/sink", checkpoint=f"{root}/{checkpoint}")
+        assert_same_rows(out, sf0001, trip_jobs.REVENUE_BY_ZONE_PAYMENT_SQL)

@@ -72,6 +72,11 @@ def job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_file(spark, tables_dir, "job_runs")
 
 
+def table_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The committed states of each workflow's trip table in ``tables_dir``."""
+    return read_table_file(spark, tables_dir, "table_snapshots")
+
+
 def usage_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text usage log of ``tables_dir``."""
     return read_table_file(spark, tables_dir, "usage_log")
@@ -93,14 +98,20 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 def append_run_log(df: DataFrame, path: str) -> None:
     """Append usage rows to the CSV log folder, creating it when absent.
+    Earlier part files are never touched."""
+    write_run_log(df, path, "append")
+
+
+def write_run_log(df: DataFrame, path: str, mode: str) -> None:
+    """Write usage rows as CSV in the form of the usage log.
 
     Each part file carries its own header and every field is quoted, so a
     comma inside a run id cannot shift later fields; blanks around a value
-    are kept as written. Earlier part files are never touched.
+    are kept as written.
     """
     (
         df.select(*RUN_LOG_COLUMNS)
-        .write.mode("append")
+        .write.mode(mode)
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
@@ -111,11 +122,13 @@ def append_run_log(df: DataFrame, path: str) -> None:
 
 
 def read_run_log(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
-    """Read the CSV usage log written by :func:`append_run_log`.
+    """Read the CSV usage log written by :func:`append_run_log`, with the
+    parts that streams keep in folders of their own.
 
     A missing log is an error. With ``typed`` the two measures are read as
     doubles; otherwise every field stays text for :mod:`meterline.plans.run_log`
     to parse and quarantine.
     """
     schema = RUN_LOG_SCHEMA if typed else RUN_LOG_TEXT_SCHEMA
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    reader = spark.read.schema(schema).option("header", True).option("escape", '"')
+    return reader.option("recursiveFileLookup", True).csv(path)

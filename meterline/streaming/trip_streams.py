@@ -81,7 +81,8 @@ def trip_stream(spark: SparkSession, path: str, batch_bytes: int = 64 << 30) ->
     )
 
 
-def _run_to_end(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until the stream has processed what is available."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -164,7 +165,7 @@ def run_streaming_trip_counts(
     checkpoint = checkpoint or scratch_path(spark, "stream_trip_counts_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
     query = start_windowed_counts(stream, sink, checkpoint)
-    _run_to_end(query)
+    run_to_end(query)
     return read_windowed_counts(spark, sink)
 
 
@@ -211,7 +212,7 @@ def run_streaming_revenue_by_zone_payment(
     checkpoint = checkpoint or scratch_path(spark, "stream_revenue_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
     query = start_revenue_totals(stream, sink, checkpoint)
-    _run_to_end(query)
+    run_to_end(query)
     return read_revenue_totals(spark, sink)
 
 
@@ -246,7 +247,7 @@ def run_streaming_dedupe_trips(
     checkpoint = checkpoint or scratch_path(spark, "stream_dedupe_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
     query = start_dedupe(stream, sink, checkpoint)
-    _run_to_end(query)
+    run_to_end(query)
     return read_sink_rows(spark, sink, files.TRIP_COLUMNS)
 
 
@@ -284,7 +285,7 @@ def run_streaming_table_ingest(
     table = f"{database_for(spark, database, 'streaming_table_ingest')}.trips"
     checkpoint = checkpoint or scratch_path(spark, "stream_ingest_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    _run_to_end(start_table_ingest(stream, table, checkpoint))
+    run_to_end(start_table_ingest(stream, table, checkpoint))
     return tt.read_table(spark, table).select(*files.TRIP_COLUMNS, "month")
 
 
@@ -363,8 +364,8 @@ def run_streaming_late_trip_windows(
     sink = sink or scratch_path(spark, "stream_late_windows")
     checkpoint = checkpoint or scratch_path(spark, "stream_late_windows_checkpoint")
     stream = trip_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parquet")
-    _run_to_end(start_misdated_trips(stream, f"{sink}-misdated", f"{checkpoint}-misdated"))
-    _run_to_end(start_hourly_with_watermark(stream, sink, checkpoint))
+    run_to_end(start_misdated_trips(stream, f"{sink}-misdated", f"{checkpoint}-misdated"))
+    run_to_end(start_hourly_with_watermark(stream, sink, checkpoint))
     cols = ["PULocationID", "hour_start", "trip_count", "total_revenue"]
     try:
         return read_sink_rows(spark, sink, cols)

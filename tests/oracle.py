@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trip_records", "zone_lookup", "job_runs", "usage_log", "next_trip_batch")
+TABLES = ("trip_records", "zone_lookup", "job_runs", "usage_log", "next_trip_batch", "table_snapshots")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

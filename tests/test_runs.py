@@ -1,5 +1,6 @@
 import pytest
 
+from meterline.plans import run_sizes
 from meterline.plans import runs as r
 from oracle import assert_same_rows
 
@@ -22,6 +23,7 @@ CASES = [
     (r.run_usage_log_reconciliation, r.USAGE_LOG_RECONCILIATION_SQL),
     (r.run_job_duration_trend, r.JOB_DURATION_TREND_SQL),
     (r.run_trip_volume_by_run_day, r.TRIP_VOLUME_BY_RUN_DAY_SQL),
+    (run_sizes.run_run_usage_per_trip, run_sizes.RUN_USAGE_PER_TRIP_SQL),
 ]
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from meterline.plans import quality, table_jobs, trip_jobs
 from meterline.session import fresh_database
+from meterline.sources import files
+from meterline.streaming import run_log_stream as rl
 from meterline.streaming import trip_streams as ts
 from oracle import assert_same_rows
 
@@ -57,17 +59,17 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001, landing):
     def stream():
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(glob)
 
-    ts._run_to_end(ts.start_windowed_counts(stream(), sink, ck))
-    ts._run_to_end(ts.start_dedupe(stream(), ded_sink, ded_ck))
-    ts._run_to_end(ts.start_table_ingest(stream(), table, ingest_ck))
+    ts.run_to_end(ts.start_windowed_counts(stream(), sink, ck))
+    ts.run_to_end(ts.start_dedupe(stream(), ded_sink, ded_ck))
+    ts.run_to_end(ts.start_table_ingest(stream(), table, ingest_ck))
     for f in folders[half:]:
         _land(spark, staged, f, incoming)
-    ts._run_to_end(ts.start_windowed_counts(stream(), sink, ck))
-    ts._run_to_end(ts.start_dedupe(stream(), ded_sink, ded_ck))
-    ts._run_to_end(ts.start_table_ingest(stream(), table, ingest_ck))
+    ts.run_to_end(ts.start_windowed_counts(stream(), sink, ck))
+    ts.run_to_end(ts.start_dedupe(stream(), ded_sink, ded_ck))
+    ts.run_to_end(ts.start_table_ingest(stream(), table, ingest_ck))
     # A third start with nothing new must change nothing.
-    ts._run_to_end(ts.start_table_ingest(stream(), table, ingest_ck))
-    ts._run_to_end(ts.start_windowed_counts(stream(), sink, ck))
+    ts.run_to_end(ts.start_table_ingest(stream(), table, ingest_ck))
+    ts.run_to_end(ts.start_windowed_counts(stream(), sink, ck))
     assert_same_rows(ts.read_windowed_counts(spark, sink), sf0001, ts.STREAMING_TRIP_COUNTS_SQL)
     got = ts.read_sink_rows(spark, ded_sink, ts.files.TRIP_COLUMNS)
     assert_same_rows(got, sf0001, quality.DEDUPE_TRIP_ROWS_SQL)
@@ -103,8 +105,8 @@ def test_misdated_trips_do_not_close_later_months(spark, sf0001):
     def stream():
         return spark.readStream.schema(trips.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
 
-    ts._run_to_end(ts.start_misdated_trips(stream(), f"{root}/misdated", f"{root}/misdated-ck"))
-    ts._run_to_end(ts.start_hourly_with_watermark(stream(), f"{root}/hours", f"{root}/hours-ck"))
+    ts.run_to_end(ts.start_misdated_trips(stream(), f"{root}/misdated", f"{root}/misdated-ck"))
+    ts.run_to_end(ts.start_hourly_with_watermark(stream(), f"{root}/hours", f"{root}/hours-ck"))
     hours = spark.read.parquet(f"{root}/hours")
     counted = {r.m: r.n for r in hours.groupBy(F.month("hour_start").alias("m")).agg(F.sum("trip_count").alias("n")).collect()}
     delivered = trips.where((F.col("source_batch") == "2023-03") & (F.month("tpep_pickup_datetime") == 3)).count()
@@ -117,3 +119,25 @@ def test_new_checkpoint_replaces_the_complete_result(spark, sf0001):
     for checkpoint in ("first", "second"):
         out = ts.run_streaming_revenue_by_zone_payment(spark, sf0001, sink=f"{root}/sink", checkpoint=f"{root}/{checkpoint}")
         assert_same_rows(out, sf0001, trip_jobs.REVENUE_BY_ZONE_PAYMENT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_log_stream_matches_duckdb(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert assert_same_rows(rl.run_streaming_run_metrics(spark, tables), tables, rl.STREAMING_RUN_METRICS_SQL) > 0
+
+
+def test_run_log_stream_resumes_and_keeps_earlier_lines(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-log-")
+    log, checkpoint = f"{root}/log", f"{root}/checkpoint"
+    files.append_run_log(files.usage_log(spark, sf001), log)
+    earlier = files.read_run_log(spark, log, typed=False).count()
+    records = files.job_runs(spark, sf001)
+    for part in range(2):
+        # The second file repeats the first one's records.
+        records.where(F.lit(part == 1) | (F.crc32("uuid") % 2 == 0)).coalesce(1).write.parquet(f"{root}/in/{part}")
+        stream = spark.readStream.schema(records.schema).parquet(f"{root}/in/*")
+        rl.run_to_end(rl.start_run_log(stream, log, checkpoint))
+    lines = rl.read_streamed_lines(spark, log, checkpoint)
+    added = assert_same_rows(lines, sf001, rl.STREAMING_RUN_METRICS_SQL)
+    assert files.read_run_log(spark, log, typed=False).count() == earlier + added

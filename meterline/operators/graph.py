@@ -23,7 +23,7 @@ def pagerank(
     edges: DataFrame,
     nodes: DataFrame | None = None,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-7,
     max_iterations: int = 500,
     check_every: int = 2,
 ) -> DataFrame:

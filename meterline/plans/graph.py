@@ -6,29 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.graph import pagerank
+from meterline.session import work_root
 from meterline.sources import files
 
 
-def zone_flow_edges(trips: DataFrame) -> DataFrame:
-    """One weighted edge per (pickup zone, dropoff zone) pair with both ids
-    present; the weight is the pair's trip count (self loops included)."""
-    return (
-        trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-        .groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    )
-
-
 def zone_flow_pagerank(spark: SparkSession, trips: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of pickup zones in the trip graph (damping ``damping``); nodes
-    are every zone seen as a pickup or dropoff."""
-    nodes = (
-        trips.select(F.col("PULocationID").alias("node"))
-        .union(trips.select(F.col("DOLocationID").alias("node")))
-        .where(F.col("node").isNotNull())
+    """PageRank of zones in the graph of trips (damping ``damping``).
+
+    Nodes are every zone seen as a pickup or dropoff. Each pair of zones is an
+    edge weighted by its trips, self loops included. The trips are read once,
+    for the counts per pair; the rest works on those.
+    """
+    work_root(spark)  # makes sure a checkpoint folder is set
+    pairs = (
+        trips.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .checkpoint()
     )
-    ranks = pagerank(spark, zone_flow_edges(trips), nodes=nodes, damping=damping)
-    return ranks.select(F.col("node").alias("zone_id"), "rank")
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).where("node IS NOT NULL")
+    edges = pairs.where("src IS NOT NULL AND dst IS NOT NULL")
+    return pagerank(spark, edges, nodes=nodes, damping=damping).select(F.col("node").alias("zone_id"), "rank")
 
 
 def run_zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

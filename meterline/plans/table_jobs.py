@@ -171,12 +171,16 @@ VALIDATE_OUTPUT_COLUMNS = [*files.TRIP_COLUMNS, "reject_reason"]
 def validate_trip_batch(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Check every raw trip; valid rows go to the trip table (partitioned by
     month), failing rows to a quarantine table with their ``reject_reason``.
+    The trips are checked once and written, and both tables filled from that.
     Returns both tables' rows read back, one per input row."""
     db = _database(spark, database, "validate_trip_batch")
     checked = validate(files.trip_records(spark, tables_dir), files.zone_lookup(spark, tables_dir))
+    staging = scratch_path(spark, "checked_trips")
+    checked.write.parquet(staging)
+    checked = spark.read.parquet(staging)
     valid = tt.with_month(checked.where(F.col("reject_reason").isNull()).drop("reject_reason"))
     tt.create_or_replace(valid, f"{db}.trips")
-    rejected = checked.where(F.col("reject_reason").isNotNull())
+    rejected = checked.where(F.col("reject_reason").isNotNull()).hint("rebalance", "reject_reason")
     rejected.write.mode("overwrite").format("parquet").partitionBy("reject_reason").saveAsTable(
         f"{db}.trips_quarantine"
     )

@@ -33,9 +33,11 @@ BLOCKS = frozenset(
 )
 #: Elements without text of their own to show.
 _SKIPPED = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object"
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+#: An svg closed in its own tag is empty; in HTML the others cannot be closed so.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|$)|<svg(?=[\s/]){_ATTRIBUTES}/>|<({_SKIPPED})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)

@@ -26,6 +26,16 @@ def test_main_text_of_a_page(spark):
     assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("extra", [
+    "<svg class='i'/>", "<SVG/>", '<svg aria-label="a > b" />', "<button-bar></button-bar>", "<title-block>", "<svg><path d='M0'/>no</svg>",
+    "<svg data-a='/>'>no</svg>", "<button>no</button>", "<script src='a.js'/>no</script>",
+])
+def test_only_skipped_elements_lose_their_text(extra):
+    nodes = main_text.Nodes()
+    nodes.add_page(f"<p>before {extra}after</p><p>next</p>")
+    assert [text for _, text in nodes.texts] == ["before after", "next"]
+
+
 def test_main_text_of_unseen_layouts():
     chance, nodes = random.Random(99), main_text.Nodes()
     for _ in range(200):

@@ -11,13 +11,18 @@ import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import regex
 
+if TYPE_CHECKING:
+    from tokenizers import AddedToken
+
 #: Words and word parts remembered per Python worker (about 150 bytes each).
 REMEMBERED_WORDS = 300_000
 
 _SPACE_RUN = re.compile(r" \s")
+_SPACE = regex.compile(r"\s")
 #: How a byte-level BPE cuts text before it merges bytes.
 _WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -38,6 +43,14 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _added_pattern(token: AddedToken) -> str:
+    """Where an added token stands in a text, with white space it takes after it."""
+    content = f"({regex.escape(token.content)})"
+    if token.single_word:
+        content = rf"(?<!\w){content}(?!\w)"
+    return content + (r"\s*+" if token.rstrip else "")
+
+
 class Remembered(dict):
     """Values worked out once, and forgotten together when there are many."""
 
@@ -57,13 +70,20 @@ class IdEncoder:
     The merges of a byte-level BPE stay within a word, so words met before
     are looked up: first what single spaces separate, then its parts. Texts
     where a space meets other white space are cut into parts at once.
-    Strings that look like special tokens are ordinary text.
+    Tokens added to the vocabulary, such as ``<|endoftext|>``, are found in a
+    text before it is cut into words, as the tokenizer itself does.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self._merge = Tokenizer.from_str(tokenizer_json).model.tokenize
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._merge = tokenizer.model.tokenize
+        added = tokenizer.get_added_tokens_decoder()
+        self._added = {token.content: struct.pack("<I", token_id) for token_id, token in added.items()}
+        longest_first = sorted(added.values(), key=lambda token: -len(token.content))
+        self._takes_space_before = {token.content for token in added.values() if token.lstrip}
+        self._find_added = regex.compile("|".join(map(_added_pattern, longest_first)))
         self._letters = _byte_letters()
         self._parts = Remembered(self._encode_part)
         self._words = Remembered(lambda word: self._encode(" " + word))
@@ -79,16 +99,31 @@ class IdEncoder:
     def _encode(self, text: str) -> bytes:
         return b"".join(map(self._parts.__getitem__, _WORD_PARTS.findall(text)))
 
+    def _encode_plain(self, text: str) -> bytes:
+        if _SPACE_RUN.search(text):
+            return self._encode(text)
+        first, *rest = text.split(" ")
+        return self._encode(first) + b"".join(map(self._words.__getitem__, rest))
+
+    def _encode_with_added(self, text: str) -> bytes:
+        ids, end = [], 0
+        for found in self._find_added.finditer(text):
+            content, start = found[found.lastindex], found.start()
+            while content in self._takes_space_before and start > end and _SPACE.match(text[start - 1]):
+                start -= 1
+            ids += [self._encode_plain(text[end:start]), self._added[content]]
+            end = found.end()
+        return b"".join([*ids, self._encode_plain(text[end:])])
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, as bytes; a null text has none."""
         for text in texts:
             if not text:
                 yield b""
-            elif _SPACE_RUN.search(text):
-                yield self._encode(text)
+            elif any(content in text for content in self._added):
+                yield self._encode_with_added(text)
             else:
-                first, *rest = text.split(" ")
-                yield self._encode(first) + b"".join(map(self._words.__getitem__, rest))
+                yield self._encode_plain(text)
 
 
 @lru_cache(maxsize=2)

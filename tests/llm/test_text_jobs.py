@@ -33,7 +33,7 @@ def rows():
     return [
         (1, None), (2, ""), (3, " \n\t "), (4, "one"), (5, "one"), (5, "one"), (None, shared), (None, None),
         (6, shared + " " + _passage(2, 30)), (7, _passage(3, 20) + "\n" + shared), (8, long), (9, long),
-        (10, long.replace("a", "A", 1)), (12, "a b " * 200), (11, _passage(4, 55)), (13, _passage(4, 55)),
+        (10, long.replace("a", "A", 1)), (12, "a b " * 200), (14, "one <|endoftext|> two<|endoftext|>"), (11, _passage(4, 55)), (13, _passage(4, 55)),
     ]
 
 
@@ -55,17 +55,27 @@ def tokenizer():
 
 
 def _ids(tokenizer, text, end):
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4").tobytes()
 
 
 def test_encoder_agrees_with_the_tokenizer(tokenizer):
-    tokenizer.encode_special_tokens = True
     chance = random.Random(5)
     letters = [*"ab's1 \n\t.é²½\x1c\x85 _<|٣漢😀́\r\x00", "'re", "  ", " the", "<|endoftext|>"]
     texts = ["".join(chance.choices(letters, k=chance.randint(0, 14))) for _ in range(5000)]
     expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
     assert list(encoder(tokenizer_file()).encode(texts)) == expected
+    assert list(encoder(tokenizer_file()).encode(["a<|endoftext|>b"])) == [np.array([64, 50256, 65], "<u4").tobytes()]
+
+
+def test_encoder_finds_added_tokens_of_every_kind():
+    from tokenizers import AddedToken, Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_file())
+    tokenizer.add_special_tokens([AddedToken("<m>", lstrip=True), AddedToken("<m>>", rstrip=True), AddedToken("ab", single_word=True)])
+    chance = random.Random(6)
+    texts = ["".join(chance.choices(["<m>", "<m>>", "ab", "<|endoftext|>", *" \n\x85\x1ca.é"], k=chance.randint(0, 9))) for _ in range(5000)]
+    expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert list(encoder(tokenizer.to_str()).encode(texts)) == expected
 
 
 @pytest.mark.parametrize("numbers", [[], [0], [7, 7, 7], [0, 1, 2, 1 << 40], sorted(random.Random(1).choices(range(99999), k=3000))])

@@ -9,7 +9,9 @@ compared and merged into maximal repeats.
 Documents are dealt into chunks. A chunk sends its hashes, sorted and
 without repeats, to the tasks that hold each range of hashes, and gets one
 bit back for each. It finds the same hashes in the same order again when the
-bits arrive, so neither texts nor positions travel with them.
+bits arrive, so neither texts nor positions travel with them. With the hash of
+a window goes the smallest id of its documents in the chunk, which compares
+these documents among themselves.
 """
 
 from __future__ import annotations
@@ -101,6 +103,18 @@ class Chunk:
         order = np.lexsort((at, hashes))
         return at[order], hashes[order]
 
+    def first_windows(self, shared_blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The starts of these windows and, for each, which distinct hash it
+        has; the distinct hashes, and the smallest document id of each."""
+        at, hashes = self.windows(shared_blocks)
+        first = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
+        # Documents lie in the order of their ids, so the first start has the smallest.
+        return at, np.cumsum(first) - 1, hashes[first], self.ids_at(at[first])
+
+    def ids_at(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the documents that have words at some places."""
+        return np.array([doc_id or 0 for doc_id in self.doc_ids], np.int64)[self.doc[at]]
+
     def results(self, removed_windows: np.ndarray) -> Iterator[tuple]:
         """Each document without the words that a removed window covers."""
         change = np.zeros(len(self.doc) + 1, np.int64)
@@ -158,7 +172,8 @@ def _which_are_shared(rows: pa.Table) -> pa.Table:
 
 
 def _which_came_earlier(rows: pa.Table) -> pa.Table:
-    """For each window: does a document with a smaller id have it?"""
+    """For each chunk's window: does another chunk have it in a document with
+    a smaller id?"""
     own, hashes = _gathered(rows, "hashes", _values)
     sizes = [len(values) for values in own]
     _, doc_ids = _gathered(rows, "doc_ids", lambda value: _values(value).view(np.int64))
@@ -208,8 +223,7 @@ def remove_shared_passages(
     def ask_windows(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(table, window)
         hashes = chunk.blocks()[0]
-        at, found = chunk.windows(hashes[_bits(answers, 0, hashes, parts)])
-        doc_ids = np.array([doc_id or 0 for doc_id in chunk.doc_ids], np.int64)[chunk.doc[at]]
+        _, _, found, doc_ids = chunk.first_windows(hashes[_bits(answers, 0, hashes, parts)])
         rows = [(key[0].as_py(), part, _planes(found[own]), _planes(doc_ids[own].view(np.uint64))) for part, own in _split(found, parts)]
         types = {"chunk": pa.int64(), "part": pa.int32(), "hashes": pa.binary(), "doc_ids": pa.binary()}
         return pa.table({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(types.items())})
@@ -217,8 +231,9 @@ def remove_shared_passages(
     def remove(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(table, window)
         hashes = chunk.blocks()[0]
-        at, found = chunk.windows(hashes[_bits(answers, 0, hashes, parts)])
-        rows = list(chunk.results(at[_bits(answers, 1, found, parts)]))
+        at, which, found, least = chunk.first_windows(hashes[_bits(answers, 0, hashes, parts)])
+        earlier = _bits(answers, 1, found, parts)[which] | (least[which] < chunk.ids_at(at))
+        rows = list(chunk.results(at[earlier]))
         types = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()}
         return pa.table({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(types.items())})
 

@@ -191,6 +191,15 @@ def test_shared_passages_match_brute_force(docs, rows, nothing):
     assert shared_passages.remove_shared_passages(nothing).count() == 0
 
 
+def test_a_chunk_asks_once_for_a_window_of_many_documents():
+    text = _passage(8, 60)
+    table = shared_passages.pa.table({"doc_id": [9, 4, 7, 4, None] * 50, "text": [text] * 250})
+    chunk = shared_passages.Chunk(table, 50)
+    at, which, hashes, least = chunk.first_windows(chunk.blocks()[0])
+    assert len(at) == len(which) == 200 * 11 and len(hashes) == len(set(hashes.tolist())) == 11
+    assert set(least.tolist()) == {4} and (hashes[which] == chunk.windows(chunk.blocks()[0])[1]).all()
+
+
 def test_least_distance_matches_the_plain_algorithm():
     chance = random.Random(4)
     for _ in range(200):

@@ -14,7 +14,7 @@ import hashlib
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -38,8 +38,12 @@ _READ_BYTES = 4 << 20
 
 def url_key(url: str | None) -> str:
     """``https://www.a.example.com/x?y`` as ``com,example,a)/x?y``: scheme,
-    ``www.`` and upper case of the host do not count."""
-    parts = urlsplit(url or "") if (url or "").isprintable() and "[" not in (url or "") else urlsplit("")
+    ``www.`` and upper case of the host do not count. What cannot be read as
+    a URL is its own key, with escapes."""
+    try:
+        parts = urlsplit(url or "")
+    except ValueError:
+        return quote(url)
     host = (parts.hostname or "").removeprefix("www.")
     query = f"?{parts.query}" if parts.query else ""
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{query}"

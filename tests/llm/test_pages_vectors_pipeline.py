@@ -74,6 +74,19 @@ def test_archive_round_trip(spark):
     assert web_archive.read_archive(spark, empty).count() == 0
 
 
+def test_archive_finds_odd_urls_one_by_one(spark):
+    urls = [
+        "https://a.example.com/x?y[]=1", "https://a.example.com/x?y[]=2", "https://b.example.com/[z]", "https://[bad/\t1", "https://[bad/\n2",
+        "https://a.example.com/\x01", "https://a.example.com/\u200b", "https://[::1]/", "not a url [", None,
+    ]
+    pages = spark.createDataFrame([(i, url, "small") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    folder = scratch_path(spark, "test-archive")
+    web_archive.write_archive(pages, folder)
+    archive = web_archive.Archive(spark, folder)
+    assert [[capture[0] for capture in archive.find(url)] for url in urls] == [[i] for i in range(len(urls))]
+    assert web_archive.read_archive(spark, folder).count() == len(urls)
+
+
 def test_nearest_vectors_recall(spark, data_root):
     tables = f"{data_root}/sf0.1"
     vectors = {row.vec_id: np.array(row.embedding, float) for row in spark.read.parquet(f"{tables}/embeddings.parquet").collect()}

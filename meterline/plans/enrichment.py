@@ -18,12 +18,12 @@ FROM trip_records t JOIN zone_lookup z
 """
 
 
-def enrich_new_batches(spark: SparkSession, table: str, zones: DataFrame, enriched: str) -> list[str]:
+def enrich_new_batches(spark: SparkSession, table: str, zones: DataFrame, enriched: str) -> list[str | None]:
     """Add the pickup borough to the batches of ``table`` that ``enriched``
     lacks, and append them there.
 
     A batch's rows are new wherever they fall, also in months enriched
-    before. Each batch is recorded once it is written, so a run repeated
+    before. Trips without a batch count as one more. Each batch is recorded once it is written, so a run repeated
     after a stop adds nothing twice. Returns the batches added.
     """
     trips = tt.read_table(spark, table)
@@ -31,9 +31,8 @@ def enrich_new_batches(spark: SparkSession, table: str, zones: DataFrame, enrich
     return [
         batch
         for batch in batches
-        if batch is not None
-        and tt.load_batch_once(
-            spark, enriched, batch, enrich_pickup_borough(trips.where(F.col("source_batch") == batch), zones)
+        if tt.load_batch_once(
+            spark, enriched, batch, enrich_pickup_borough(trips.where(F.col("source_batch").eqNullSafe(batch)), zones)
         )
     ]
 
@@ -43,7 +42,7 @@ def enrich_new_partitions(spark: SparkSession, tables_dir: str, database: str |
     and return the enriched table."""
     name = database_for(spark, database, "enrich_new_partitions")
     trips, zones = files.trip_records(spark, tables_dir), files.zone_lookup(spark, tables_dir)
-    batches = trips.where("source_batch IS NOT NULL").select("source_batch").distinct().orderBy("source_batch")
+    batches = trips.select("source_batch").distinct().orderBy("source_batch")
     for (batch,) in batches.collect():  # one per batch file
         tt.load_batch_once(spark, f"{name}.trips", batch, monthly_batch(trips, batch))
         enrich_new_batches(spark, f"{name}.trips", zones, f"{name}.trips_enriched")

@@ -38,9 +38,10 @@ COMPACT_TRIP_TABLE_SQL = _WITH_MONTH_SQL
 TABLE_COLUMNS = [*files.TRIP_COLUMNS, "month"]
 
 
-def monthly_batch(trips: DataFrame, batch_id: str) -> DataFrame:
-    """The rows of one monthly batch file, with their pickup month added."""
-    return tt.with_month(trips.where(F.col("source_batch") == batch_id))
+def monthly_batch(trips: DataFrame, batch_id: str | None) -> DataFrame:
+    """The rows of one monthly batch file, or those without a batch, with
+    their pickup month added."""
+    return tt.with_month(trips.where(F.col("source_batch").eqNullSafe(batch_id)))
 
 
 def _database(spark: SparkSession, database: str | None, label: str) -> str:

@@ -263,14 +263,15 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
 def load_batch_once(
     spark: SparkSession,
     table: str,
-    batch_id: str,
+    batch_id: str | None,
     batch: DataFrame,
     batch_column: str = BATCH_COLUMN,
     partition_by_batch: bool = False,
 ) -> bool:
     """Load one batch into ``table`` unless it is already recorded as loaded.
 
-    ``batch_column`` names the column that carries the batch id. The batch is
+    ``batch_column`` names the column that carries the batch id, which is
+    null for the rows that belong to no batch. The batch is
     recorded in a ledger table kept next to the trip table only after its
     write has committed. Rows of the batch that are in the table without
     being recorded come from a load that was stopped, and are replaced; rows
@@ -289,9 +290,9 @@ def load_batch_once(
             "parquet"
         ).saveAsTable(ledger)
     spark.catalog.refreshTable(ledger)
-    if spark.table(ledger).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    if spark.table(ledger).where(F.col("batch_id").eqNullSafe(batch_id)).limit(1).count() > 0:
         return False
-    rows = batch.withColumn(batch_column, F.lit(batch_id))
+    rows = batch.withColumn(batch_column, F.lit(batch_id).cast("string"))
     layout = [PARTITION_COLUMN, batch_column] if partition_by_batch else [PARTITION_COLUMN]
     if not spark.catalog.tableExists(table):
         # Create the table empty first, so the first load is like any other.
@@ -302,7 +303,7 @@ def load_batch_once(
         _overwrite_own_partitions(spark, table, rows)
     else:
         current = read_table(spark, table)
-        if current.where(F.col(batch_column) == batch_id).limit(1).count() > 0:
+        if current.where(F.col(batch_column).eqNullSafe(batch_id)).limit(1).count() > 0:
             replace_rows(spark, table, current.where(~F.col(batch_column).eqNullSafe(F.lit(batch_id))))
         append_batch(spark, rows, table)
     spark.createDataFrame([(batch_id,)], "batch_id string").withColumn(

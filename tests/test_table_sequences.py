@@ -4,6 +4,8 @@ import subprocess
 import sys
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,19 @@ def test_workflows_match_duckdb(spark, data_root, folder, job, sql):
     assert assert_same_rows(job(spark, tables), tables, sql) > 0
 
 
+def test_trips_without_a_batch_are_enriched_once(spark, sf0001, tmp_path):
+    trips = pq.read_table(f"{sf0001}/trip_records.parquet")
+    batches = [None if at % 5 == 0 else batch for at, batch in enumerate(trips.column("source_batch").to_pylist())]
+    at = trips.column_names.index("source_batch")
+    pq.write_table(trips.set_column(at, "source_batch", pa.array(batches, pa.string())), tmp_path / "trip_records.parquet")
+    pq.write_table(pq.read_table(f"{sf0001}/zone_lookup.parquet"), tmp_path / "zone_lookup.parquet")
+    database = fresh_database(spark, "without_batch")
+    found = enrichment.enrich_new_partitions(spark, str(tmp_path), database)
+    assert assert_same_rows(found, str(tmp_path), enrichment.ENRICH_NEW_PARTITIONS_SQL) > 0
+    zones = files.zone_lookup(spark, str(tmp_path))
+    assert enrichment.enrich_new_batches(spark, f"{database}.trips", zones, f"{database}.trips_enriched") == []
+
+
 def test_command_line_starts_as_its_own_process():
     done = subprocess.run([sys.executable, "-m", "meterline.cli", "--help"], capture_output=True, text=True, check=True)
     assert "log-usage" in done.stdout

@@ -1,7 +1,8 @@
 """Nearest vectors by cosine, approximately.
 
-Vectors are grouped around centres, and a query looks only into the lists of
-its nearest centres. There the distance is summed over blocks of columns of
+Vectors are grouped around centres into lists, and a query looks into every
+list, since embeddings without clear clusters have near vectors in most of
+them. There the distance is summed over blocks of columns of
 randomly rotated vectors; since each block is then a fair sample of the whole
 distance, a test on the sum so far abandons most candidates early. What is
 left is compared exactly.
@@ -19,9 +20,6 @@ from pyspark.sql import functions as F
 from meterline.session import scratch_path
 
 LISTS = 128
-#: Share of the lists that a query probes. Embeddings without clear clusters
-#: need most lists for a recall over 0.95.
-PROBED = 0.6
 #: At most so many vectors are used to place the centres.
 TRAINING_VECTORS = 20_000
 #: Vectors of a list, and queries, that meet in one task.
@@ -145,12 +143,11 @@ def nearest(
     sample = usable.select("vector").sample(share, seed=0).limit(TRAINING_VECTORS).toArrow() if share < 1 else usable.select("vector").toArrow()
     lists = max(1, min(LISTS, count // 8))
     centres = train_centres(_unit(_matrix(sample.column(0), size)), lists)
-    probes = max(1, math.ceil(PROBED * len(centres))) if count > LISTS * 8 else len(centres)
 
     def with_lists(batches):
         for batch in batches:
             rows = _unit(_matrix(pa.chunked_array([batch.column(1)]), size)) if batch.num_rows else np.zeros((0, size))
-            near = np.argsort(-(rows @ centres.T), axis=1, kind="stable")[:, :probes].astype(np.int32)
+            near = np.argsort(-(rows @ centres.T), axis=1, kind="stable").astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(near), pa.list_(pa.int32()))], ["vec_id", "vector", "lists"])
 
     usable.mapInArrow(with_lists, "vec_id long, vector array<double>, lists array<int>").write.parquet(path)

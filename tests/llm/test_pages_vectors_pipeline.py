@@ -105,6 +105,13 @@ def test_nearest_vectors_recall(spark, data_root):
     assert hits >= 0.9 * len(found)
 
 
+@pytest.mark.parametrize("count", [200, 1500])
+def test_every_vector_can_be_found(spark, count):
+    rows = np.random.default_rng(2).normal(size=(count, 8)).tolist()
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    assert neighbours.nearest(frame, neighbours.F.col("vec_id") == 0, wanted=count).count() == count - 1
+
+
 def test_nearest_of_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [2.0, 2.0]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]), (7, [None, 1.0]), (8, [1.0]), (None, [1.0, 0.0]), (2, [2.0, 2.0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")

@@ -16,6 +16,9 @@ it to a whole table:
 * ``packing``: pack token sequences into fixed training windows.
 * ``web_archive``: write pages to WARC files with a searchable index.
 * ``shared_passages``: remove passages that an earlier document has.
+* ``repeated_lines``: drop lines that many documents share.
+* ``vector_codes``: short codes for vectors from learned codebooks.
+* ``conversation_repair``: mend the order of turns with the cheapest edits.
 
 Nothing else in the library imports this package.
 """

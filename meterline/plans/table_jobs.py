@@ -20,6 +20,7 @@ from meterline.sources import trip_table as tt
 
 FIRST_BATCH = "2023-01"
 LATER_BATCHES = ("2023-02", "2023-03")
+NEXT_BATCH = "2023-04"
 
 _WITH_MONTH_SQL = "SELECT *, strftime(tpep_pickup_datetime, '%Y-%m') AS month FROM trip_records"
 
@@ -152,8 +153,13 @@ SELECT * RENAME (Airport_fee AS airport_fee), '2023-04' AS source_batch,
 """
 
 
+def next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next month's batch file as delivered, with the name of its batch."""
+    return files.read_table_file(spark, tables_dir, "next_trip_batch").withColumn("source_batch", F.lit(NEXT_BATCH))
+
+
 def monthly_table_rollover(
-    spark: SparkSession, tables_dir: str, database: str | None = None, retired: str = "2023-01", next_batch: str = "2023-04"
+    spark: SparkSession, tables_dir: str, database: str | None = None, retired: str = "2023-01"
 ) -> DataFrame:
     """Move the full table on by a month: retire the oldest month, compact the
     others and append the next batch file as it was delivered."""
@@ -161,8 +167,7 @@ def monthly_table_rollover(
     load_full_table(spark, files.trip_records(spark, tables_dir), table)
     tt.retire_month(spark, table, retired)
     tt.compact(spark, table)
-    delivered = spark.read.parquet(f"{tables_dir.rstrip('/')}/next_trip_batch.parquet")
-    tt.append_batch(spark, tt.with_month(delivered.withColumn("source_batch", F.lit(next_batch))), table)
+    tt.append_batch(spark, tt.with_month(next_batch(spark, tables_dir)), table)
     return _read_back(spark, table)
 
 

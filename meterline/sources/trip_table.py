@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from meterline.functions.columns import month_key
 
 PARTITION_COLUMN = "month"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Type changes a batch may bring into an existing column: only those that
 # lose nothing.
@@ -70,9 +70,9 @@ def _add_months(spark: SparkSession, table: str, rows: DataFrame, files: str | N
     files = files or _new_files(spark, table)
     have = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for (month,) in rows.select(PARTITION_COLUMN).distinct().collect():  # one row per month
-        folder = f"{PARTITION_COLUMN}={_NULL_PARTITION if month is None else month}"
+        folder = f"{PARTITION_COLUMN}={NULL_PARTITION if month is None else month}"
         if folder not in have:
-            clause = f"{PARTITION_COLUMN} = {'NULL' if month is None else _sql_str(month)}"
+            clause = f"{PARTITION_COLUMN} = {'NULL' if month is None else sql_text(month)}"
             spark.sql(f"ALTER TABLE {table} ADD PARTITION ({clause}) LOCATION '{files}/{folder}'")
 
 
@@ -148,7 +148,7 @@ def retire_month(spark: SparkSession, table: str, month: str) -> None:
     no-op, and the table keeps its schema even when it becomes empty.
     """
     spark.sql(
-        f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = {_sql_str(month)})"
+        f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = {sql_text(month)})"
     )
     spark.catalog.refreshTable(table)
 
@@ -169,7 +169,7 @@ def reload_month(spark: SparkSession, table: str, batch: DataFrame, month: str)
     try:
         spark.sql(
             f"INSERT OVERWRITE TABLE {table} "
-            f"PARTITION ({PARTITION_COLUMN} = {_sql_str(month)}) SELECT * FROM {view}"
+            f"PARTITION ({PARTITION_COLUMN} = {sql_text(month)}) SELECT * FROM {view}"
         )
     finally:
         spark.catalog.dropTempView(view)
@@ -232,12 +232,13 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = 256 * 1024
 
 
 def _partition_literal(value: str) -> str:
-    if value == _NULL_PARTITION:
+    if value == NULL_PARTITION:
         return "NULL"
-    return _sql_str(value)
+    return sql_text(value)
 
 
-def _sql_str(value: str) -> str:
+def sql_text(value: str) -> str:
+    """A text as a literal of a SQL statement."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -300,7 +301,7 @@ def load_batch_once(
     if (have := _partition_columns(spark, table)) != layout:
         raise BatchSchemaError(f"table {table} is partitioned by {have}, not by {layout}")
     if partition_by_batch:
-        _overwrite_own_partitions(spark, table, rows)
+        overwrite_partitions(spark, table, rows)
     else:
         current = read_table(spark, table)
         if current.where(F.col(batch_column).eqNullSafe(batch_id)).limit(1).count() > 0:
@@ -314,7 +315,7 @@ def load_batch_once(
     return True
 
 
-def _overwrite_own_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Write the partitions that ``rows`` have and leave all others alone."""
     fitted = _fitted(rows, spark.table(table).schema)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.operators.differences import row_differences
 from meterline.operators.validation import validate
 from meterline.session import database_for, scratch_path
 from meterline.sources import files
@@ -228,3 +229,19 @@ def run_partition_file_stats(spark: SparkSession, tables_dir: str, database: str
     tt.compact(spark, table)
     partition_file_stats(spark, table).withColumn("stage", F.lit("compacted")).write.mode("append").parquet(staged)
     return spark.read.parquet(staged).select("stage", "month", "files", "bytes", "rows")
+
+
+TRIP_TABLE_CHANGES_SQL = f"""
+SELECT {", ".join(TABLE_COLUMNS)}, CAST(sum(side) AS BIGINT) AS added
+FROM (SELECT *, -1 AS side FROM ({APPEND_TRIP_BATCH_SQL}) UNION ALL SELECT *, 1 FROM ({ROLLING_TABLE_REFRESH_SQL}))
+GROUP BY ALL HAVING sum(side) <> 0
+"""
+
+
+def trip_table_changes(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """The rows that a month's change adds to the trip table and takes from it:
+    the table with the first two batches, compared with the one that has got
+    the third and lost its first month."""
+    before = append_trip_batch(spark, tables_dir, database and f"{database}_before")
+    after = rolling_table_refresh(spark, tables_dir, database and f"{database}_after")
+    return row_differences(before, after)

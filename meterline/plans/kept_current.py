@@ -10,8 +10,6 @@ can simply be repeated, and nothing it left behind is ever counted.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Callable
 from hashlib import sha256
 from urllib.parse import unquote
@@ -37,18 +35,8 @@ def files_by_month(spark: SparkSession, table: str) -> dict[str | None, str]:
     """A digest of the names of each month's data files. Files are never
     changed in place, so a month has the same digest only if it has the same
     rows. Nothing is read but the list of files."""
-    names = defaultdict(list)
-    for path in tt.read_table(spark, table).inputFiles():
-        month = unquote(re.search(f"/{tt.PARTITION_COLUMN}=([^/]*)/", path)[1])
-        names[None if month == tt.NULL_PARTITION else month].append(path.rsplit("/", 1)[1])
-    return {month: sha256("\n".join(sorted(own)).encode()).hexdigest()[:16] for month, own in names.items()}
-
-
-def _months(months: list[str | None]):
-    """A condition that lets Spark skip the partitions of all other months."""
-    column = F.col(tt.PARTITION_COLUMN)
-    known = column.isin([month for month in months if month is not None])
-    return known | column.isNull() if None in months else known
+    months = tt.month_files(tt.read_table(spark, table))
+    return {month: sha256("\n".join(sorted(path.rsplit("/", 1)[1] for path in own)).encode()).hexdigest()[:16] for month, own in months.items()}
 
 
 def keep_current(spark: SparkSession, table: str, kept: str, compute: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str | None]]:
@@ -76,12 +64,12 @@ def keep_current(spark: SparkSession, table: str, kept: str, compute: Callable[[
         return own
 
     if changed:
-        part = compute(trips.where(_months(changed)))
+        part = compute(trips.where(tt.in_months(changed)))
         tt.overwrite_partitions(spark, kept, part.withColumn(_FILES_COLUMN, digest_of(changed)))
     for month, digest in have - set(current.items()):
         clause = f"{tt.PARTITION_COLUMN} = {'NULL' if month is None else tt.sql_text(month)}, {_FILES_COLUMN} = {tt.sql_text(digest)}"
         spark.sql(f"ALTER TABLE {kept} DROP IF EXISTS PARTITION ({clause})")
-    parts = tt.read_table(spark, kept).where(_months([*current]) & F.col(_FILES_COLUMN).isin([*current.values()]))
+    parts = tt.read_table(spark, kept).where(tt.in_months(current) & F.col(_FILES_COLUMN).isin([*current.values()]))
     return parts.drop(_FILES_COLUMN), changed
 
 

@@ -205,7 +205,7 @@ def partition_file_stats(spark: SparkSession, table: str) -> DataFrame:
     from), so no data column is read. Rows are first reduced to one per
     file, then to one per month.
     """
-    rows = tt.read_table(spark, table).select(
+    rows = tt.read_table(spark, tt.stored_table(spark, table)).select(
         "month", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
     )
     per_file = rows.groupBy("month", "file_path").agg(

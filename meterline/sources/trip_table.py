@@ -8,16 +8,22 @@ A ``month`` partition holds the rows whose pickup falls in that month,
 whichever batch file brought them; a null pickup gives a null month, which
 is stored as its own partition.
 
-Every partition, when it is created or rewritten, gets a new folder next to
-the table's own. Files that an earlier state of the table left behind are
-therefore never read again.
+Readers use a view. A change that rewrites the table writes a new one beside
+it and then points the view there, so a reader sees the old rows or the new
+ones, never something between, and a change that stops leaves all as it was.
+
+Every new partition gets a folder of its own, so files that an earlier state of
+the table left behind are never read again.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +31,8 @@ from meterline.functions.columns import month_key
 
 PARTITION_COLUMN = "month"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: The property of a view that names the table with its rows.
+_ROWS_IN = "rows_in"
 
 # Type changes a batch may bring into an existing column: only those that
 # lose nothing.
@@ -64,37 +72,86 @@ def _new_files(spark: SparkSession, table: str) -> str:
     return f"{root.rstrip('/')}/{name}_files/{uuid.uuid4().hex}"
 
 
-def _add_months(spark: SparkSession, table: str, rows: DataFrame, files: str | None = None) -> None:
-    """Create the partitions that ``rows`` need and ``table`` lacks, each with
-    a folder under ``files`` (by default a new, empty one)."""
-    files = files or _new_files(spark, table)
-    have = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    for (month,) in rows.select(PARTITION_COLUMN).distinct().collect():  # one row per month
-        folder = f"{PARTITION_COLUMN}={NULL_PARTITION if month is None else month}"
-        if folder not in have:
-            clause = f"{PARTITION_COLUMN} = {'NULL' if month is None else sql_text(month)}"
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({clause}) LOCATION '{files}/{folder}'")
+def stored_table(spark: SparkSession, table: str) -> str:
+    """The table that holds the rows which the view ``table`` shows."""
+    if spark.catalog.getTable(table).tableType != "VIEW":
+        return table
+    return dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES {table}").collect()))[_ROWS_IN]
+
+
+def _show(spark: SparkSession, table: str, stored: str, all_but: str | None = None) -> None:
+    """Let the view ``table`` show the rows of ``stored``, in one catalog update.
+    Rows for which the condition ``all_but`` is true are hidden."""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+        # A table without a view, as made by other programs, keeps its rows under another name.
+        own = _new_name(table)
+        spark.sql(f"ALTER TABLE {table} RENAME TO {own}")
+        stored = own if stored == table else stored
+    rows = f"SELECT * FROM {stored}" + (f" WHERE NOT ({all_but})" if all_but else "")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ('{_ROWS_IN}' = '{stored}') AS {rows}")
+
+
+def _new_name(table: str) -> str:
+    return f"{table.replace('`', '')}__{uuid.uuid4().hex[:12]}"
+
+
+def _refresh(spark: SparkSession, table: str) -> None:
+    for name in {table, stored_table(spark, table)}:
+        spark.catalog.refreshTable(name)
+
+
+def month_files(rows: DataFrame) -> dict[str | None, list[str]]:
+    """The data files of each month that ``rows`` may read. Only the list of
+    files is looked at."""
+    found: dict[str | None, list[str]] = {}
+    for path in rows.inputFiles():
+        month = unquote(re.search(f"/{PARTITION_COLUMN}=([^/]*)/", path)[1])
+        found.setdefault(None if month == NULL_PARTITION else month, []).append(path)
+    return found
+
+
+def in_months(months: Collection[str | None]) -> Column:
+    """A condition that lets Spark skip the partitions of all other months."""
+    column = F.col(PARTITION_COLUMN)
+    known = column.isin([month for month in months if month is not None])
+    return known | column.isNull() if None in months else known
+
 
+def _month_clause(month: str | None) -> str:
+    return f"PARTITION ({PARTITION_COLUMN} = {'NULL' if month is None else sql_text(month)})"
 
-def create_or_replace(df: DataFrame, table: str) -> None:
+
+def _staged(spark: SparkSession, rows: DataFrame, stored: str) -> tuple[DataFrame, dict[str | None, str]]:
+    """Write rows for the table ``stored`` to a new folder, and return them
+    with the folder of each of their months."""
+    files = _new_files(spark, stored)
+    _rebalanced(rows, PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(files)
+    written = spark.read.schema(rows.schema).parquet(files)
+    return written, {month: own[0].rsplit("/", 1)[0] for month, own in month_files(written).items()}
+
+
+def _have_months(spark: SparkSession, stored: str) -> set[str | None]:
+    names = {unquote(row[0].split("=", 1)[1]) for row in spark.sql(f"SHOW PARTITIONS {stored}").collect()}
+    return {None if name == NULL_PARTITION else name for name in names}
+
+
+def create_or_replace(df: DataFrame, table: str, partition_by: Sequence[str] = (PARTITION_COLUMN,)) -> None:
     """Create ``table`` from ``df`` partitioned by month, replacing any earlier
     table together with its rows and schema.
 
-    The rows are written first, so a failed write leaves the old table as it
-    was; the table is then replaced by catalog changes alone.
+    The new rows are written before readers see any of them. What the old table
+    held stays in the catalog under the name :func:`stored_table` gave for it,
+    for readers still running, until someone drops it.
     """
     spark = df.sparkSession
-    files = _new_files(spark, table)
-    _rebalanced(df, PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(files)
-    empty = df.limit(0).write.format("parquet").partitionBy(PARTITION_COLUMN)
-    empty.mode("overwrite").saveAsTable(table)
-    _add_months(spark, table, spark.read.schema(spark.table(table).schema).parquet(files), files)
-    spark.catalog.refreshTable(table)
+    stored = _new_name(table)
+    _rebalanced(df, *partition_by).write.format("parquet").partitionBy(*partition_by).saveAsTable(stored)
+    _show(spark, table, stored)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of the table, all partitions."""
-    spark.catalog.refreshTable(table)
+    _refresh(spark, table)
     return spark.table(table)
 
 
@@ -134,10 +191,14 @@ def append_batch(spark: SparkSession, df: DataFrame, table: str) -> None:
     """
     if not spark.catalog.tableExists(table):
         raise BatchSchemaError(f"table {table} does not exist")
-    rows = _fitted(df, spark.table(table).schema)
-    _add_months(spark, table, rows)
-    _rebalanced(rows, PARTITION_COLUMN).write.insertInto(table)
-    spark.catalog.refreshTable(table)
+    stored = stored_table(spark, table)
+    batch, folders = _staged(spark, _fitted(df, spark.table(stored).schema), stored)
+    have = _have_months(spark, stored)
+    if late := have & set(folders):  # few rows of a monthly batch
+        _rebalanced(batch.where(in_months(late)), PARTITION_COLUMN).write.insertInto(stored)
+    if new := set(folders) - have:
+        spark.sql(f"ALTER TABLE {stored} ADD " + " ".join(f"{_month_clause(month)} LOCATION {sql_text(folders[month])}" for month in new))
+    _refresh(spark, table)
 
 
 def retire_month(spark: SparkSession, table: str, month: str) -> None:
@@ -147,77 +208,58 @@ def retire_month(spark: SparkSession, table: str, month: str) -> None:
     files; no other partition is read or rewritten. An absent month is a
     no-op, and the table keeps its schema even when it becomes empty.
     """
-    spark.sql(
-        f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = {sql_text(month)})"
-    )
-    spark.catalog.refreshTable(table)
+    spark.sql(f"ALTER TABLE {stored_table(spark, table)} DROP IF EXISTS {_month_clause(month)}")
+    _refresh(spark, table)
 
 
 def reload_month(spark: SparkSession, table: str, batch: DataFrame, month: str) -> None:
     """Restate one month from its own batch file.
 
-    Afterwards the month's partition holds exactly the batch rows of that
-    month; the statement names the partition, so every other partition is
-    left untouched and an empty result still clears the month. The batch is
-    checked like one that is appended.
+    Afterwards the month holds exactly the batch rows of that month, also if
+    there are none; other months are left untouched. The rows are written
+    first, and the month's partition then switches to them in one catalog
+    update. The batch is checked like one that is appended.
     """
-    rows = _fitted(batch, spark.table(table).schema).where(F.col(PARTITION_COLUMN) == F.lit(month))
-    _add_months(spark, table, rows)
-    rows = rows.drop(PARTITION_COLUMN)
-    view = f"reload_{uuid.uuid4().hex[:12]}"
-    rows.createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} "
-            f"PARTITION ({PARTITION_COLUMN} = {sql_text(month)}) SELECT * FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
-    spark.catalog.refreshTable(table)
+    stored = stored_table(spark, table)
+    rows = _fitted(batch, spark.table(stored).schema).where(F.col(PARTITION_COLUMN) == F.lit(month))
+    _, folders = _staged(spark, rows, stored)
+    if month not in folders:
+        return retire_month(spark, table, month)
+    change = f"{_month_clause(month)} SET" if month in _have_months(spark, stored) else f"ADD {_month_clause(month)}"
+    spark.sql(f"ALTER TABLE {stored} {change} LOCATION {sql_text(folders[month])}")
+    _refresh(spark, table)
 
 
 def replace_rows(spark: SparkSession, table: str, rows: DataFrame, target_file_bytes: int | None = None) -> None:
-    """Replace the rows of ``table`` by ``rows`` without readers ever seeing a
-    partial state.
-
-    ``rows`` (which may read the table itself) is written once to a new
-    folder beside the table's own, laid out like the table. The table, or for
-    a partitioned table each partition, is then pointed at its new files
-    with one catalog update, so a reader sees either the old files or the
-    new ones. Every partition of ``rows`` must already exist in the table;
-    old files are left in place for readers still running.
-    ``target_file_bytes`` sets the adaptive partition size, and so the size
-    of the new files.
+    """Replace the rows of ``table`` by ``rows``, which may read the table
+    itself, without readers ever seeing a partial state.
+
+    The rows are written once, laid out like the table, which then switches to
+    them in one catalog update. Old files are left in place for readers still
+    running. ``target_file_bytes`` sets the adaptive partition size, and so
+    the size of the new files.
     """
-    spark.catalog.refreshTable(table)
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    staging = _new_files(spark, table)
+    _refresh(spark, table)
+    stored = stored_table(spark, table)
+    parts = _partition_columns(spark, stored)
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     previous = spark.conf.get(key, None)
     if target_file_bytes is not None:
         spark.conf.set(key, str(target_file_bytes))
     try:
-        target = spark.table(table).schema
-        out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+        out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(stored).schema.fields])
         if parts:
-            _rebalanced(out, *parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
+            create_or_replace(out, table, parts)
         else:
-            out.hint("rebalance").write.mode("overwrite").parquet(staging)
+            files = _new_files(spark, stored)
+            out.hint("rebalance").write.parquet(files)
+            spark.sql(f"ALTER TABLE {stored} SET LOCATION {sql_text(files)}")
     finally:
         if previous is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
-    if not parts:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{staging}'")
-    else:
-        # One small row per partition of the table (catalog metadata).
-        for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-            spec = row[0]
-            values = [kv.split("=", 1) for kv in spec.split("/")]
-            clause = ", ".join(f"{k} = {_partition_literal(v)}" for k, v in values)
-            spark.sql(f"ALTER TABLE {table} PARTITION ({clause}) SET LOCATION '{staging}/{spec}'")
-    spark.catalog.refreshTable(table)
+    _refresh(spark, table)
 
 
 def compact(spark: SparkSession, table: str, target_file_bytes: int = 256 * 1024 * 1024) -> None:
@@ -225,18 +267,11 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = 256 * 1024
 
     The rows are written once, rebalanced by partition so that a large
     month is split into roughly ``target_file_bytes`` pieces and small ones
-    share a task; each partition then switches to its new files in one
-    catalog update (:func:`replace_rows`).
+    share a task (:func:`replace_rows`).
     """
     replace_rows(spark, table, spark.table(table), target_file_bytes)
 
 
-def _partition_literal(value: str) -> str:
-    if value == NULL_PARTITION:
-        return "NULL"
-    return sql_text(value)
-
-
 def sql_text(value: str) -> str:
     """A text as a literal of a SQL statement."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -274,10 +309,10 @@ def load_batch_once(
     ``batch_column`` names the column that carries the batch id, which is
     null for the rows that belong to no batch. The batch is
     recorded in a ledger table kept next to the trip table only after its
-    write has committed. Rows of the batch that are in the table without
-    being recorded come from a load that was stopped, and are replaced; rows
-    of other batches are never touched. Returns whether the batch was
-    written.
+    write has committed, and until then readers see none of it. Rows of the
+    batch that are in the table without being recorded come from a load that
+    was stopped, and are replaced; rows of other batches are never touched.
+    Returns whether the batch was written.
 
     A missing table is created, partitioned by month. With
     ``partition_by_batch`` it is partitioned by month and batch, which suits
@@ -297,30 +332,36 @@ def load_batch_once(
     layout = [PARTITION_COLUMN, batch_column] if partition_by_batch else [PARTITION_COLUMN]
     if not spark.catalog.tableExists(table):
         # Create the table empty first, so the first load is like any other.
-        rows.limit(0).write.format("parquet").partitionBy(*layout).saveAsTable(table)
-    if (have := _partition_columns(spark, table)) != layout:
+        create_or_replace(rows.limit(0), table, layout)
+    if (have := _partition_columns(spark, stored_table(spark, table))) != layout:
         raise BatchSchemaError(f"table {table} is partitioned by {have}, not by {layout}")
     if partition_by_batch:
         overwrite_partitions(spark, table, rows)
     else:
-        current = read_table(spark, table)
-        if current.where(F.col(batch_column).eqNullSafe(batch_id)).limit(1).count() > 0:
-            replace_rows(spark, table, current.where(~F.col(batch_column).eqNullSafe(F.lit(batch_id))))
+        own = F.col(batch_column).eqNullSafe(F.lit(batch_id))
+        _refresh(spark, table)
+        stored = spark.table(stored_table(spark, table))
+        if stored.where(own).limit(1).count() > 0:
+            replace_rows(spark, table, stored.where(~own))
+        hidden = f"`{batch_column}` <=> {'NULL' if batch_id is None else sql_text(batch_id)}"
+        _show(spark, table, stored_table(spark, table), all_but=hidden)
         append_batch(spark, rows, table)
+        _show(spark, table, stored_table(spark, table))
     spark.createDataFrame([(batch_id,)], "batch_id string").withColumn(
         "loaded_at", F.current_timestamp()
     ).write.insertInto(ledger)
-    spark.catalog.refreshTable(table)
+    _refresh(spark, table)
     spark.catalog.refreshTable(ledger)
     return True
 
 
 def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Write the partitions that ``rows`` have and leave all others alone."""
-    fitted = _fitted(rows, spark.table(table).schema)
+    stored = stored_table(spark, table)
+    fitted = _fitted(rows, spark.table(stored).schema)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        _rebalanced(fitted, PARTITION_COLUMN).write.insertInto(table, overwrite=True)
+        _rebalanced(fitted, PARTITION_COLUMN).write.insertInto(stored, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

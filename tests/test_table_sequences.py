@@ -103,3 +103,46 @@ def test_trips_without_a_batch_are_enriched_once(spark, sf0001, tmp_path):
 def test_command_line_starts_as_its_own_process():
     done = subprocess.run([sys.executable, "-m", "meterline.cli", "--help"], capture_output=True, text=True, check=True)
     assert "log-usage" in done.stdout
+
+
+def _failing(rows, spark):
+    """The same rows, whose writing fails after a first part."""
+    return rows.withColumn("fare_amount", F.when(F.rand() < 2, F.raise_error(F.lit("stopped for the test")).cast("double")))
+
+
+def test_readers_see_the_old_rows_or_the_new_ones(spark, sf0001, monkeypatch):
+    trips = files.trip_records(spark, sf0001)
+    table = f"{fresh_database(spark, 'switch')}.trips"
+    first, second = (table_jobs.monthly_batch(trips, name) for name in ("2023-01", "2023-02"))
+    tt.create_or_replace(first, table)
+    old = spark.table(table)
+    seen = []
+    show = tt._show
+    monkeypatch.setattr(tt, "_show", lambda *args, **kw: (seen.append(_rows(spark.table(table))), show(*args, **kw)))
+    tt.create_or_replace(second, table)
+    assert seen == [_rows(first)] and _rows(tt.read_table(spark, table)) == _rows(second)
+    assert _rows(old) == _rows(first)  # a reader that had already begun
+    for change in (tt.create_or_replace, lambda rows, name: tt.append_batch(spark, rows, name), lambda rows, name: tt.reload_month(spark, name, rows, "2023-02")):
+        with pytest.raises(Exception, match="stopped for the test"):
+            change(_failing(second, spark), table)
+        assert _rows(tt.read_table(spark, table)) == _rows(second)
+
+
+def test_a_stopped_load_shows_no_part_of_its_batch(spark, sf0001, monkeypatch):
+    trips = files.trip_records(spark, sf0001)
+    table = f"{fresh_database(spark, 'stopped_load')}.trips"
+    first, second = (table_jobs.monthly_batch(trips, name) for name in ("2023-01", "2023-02"))
+    assert tt.load_batch_once(spark, table, "2023-01", first)
+    append = tt.append_batch
+
+    def stops(session, rows, name):
+        append(session, rows.where("day(tpep_pickup_datetime) < 9"), name)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(tt, "append_batch", stops)
+    with pytest.raises(RuntimeError):
+        tt.load_batch_once(spark, table, "2023-02", second)
+    assert _rows(spark.table(table)) == _rows(first)
+    monkeypatch.undo()
+    assert tt.load_batch_once(spark, table, "2023-02", second)
+    assert _rows(tt.read_table(spark, table)) == _rows(first) + _rows(second)

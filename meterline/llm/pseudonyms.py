@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 KEY_SETTING = "spark.meterline.pseudonymKey"
 ROUNDS = 10
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# The host is one run of letters: a repeated group would take a stack frame per label.
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?![A-Za-z0-9-]*+\.\.)[A-Za-z0-9-][A-Za-z0-9.-]*(?<=[A-Za-z0-9-])\.[A-Za-z]{2,}"
 SECRET = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})(?![./-]?[0-9])"
@@ -35,6 +36,9 @@ ANY = "|".join([EMAIL, SECRET, ADDRESS, DATE, SOCIAL, PHONE, CARD])
 # Days from 1900 to 2099: 17 * 4297.
 _DATE_PATTERNS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
 _FIRST_DAY, _DAY_HIGH, _DAY_LOW = "1900-01-01", 17, 4297
+#: Permutations after which a date that can only be read month first is surely one again.
+_MOST_TURNS = 64
+_SOCIAL_HIGH, _SOCIAL_LOW = 898, 99 * 9999
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -126,8 +130,19 @@ def _phone(found: Column, key: str) -> Column:
 
 
 def _social(found: Column, key: str) -> Column:
+    """Valid numbers are permuted among themselves: areas 001 to 899 without
+    666, groups 01 to 99 and serials 0001 to 9999."""
+    area, group, serial = (part.cast("long") for part in (F.substr(found, F.lit(1), F.lit(3)), F.substr(found, F.lit(5), F.lit(2)), F.substr(found, F.lit(8), F.lit(4))))
+    place = (area - 1 - (area > 666).cast("int")) * _SOCIAL_LOW + (group - 1) * 9999 + serial - 1
+
+    def written(new: Column) -> Column:
+        area = F.floor(new / _SOCIAL_LOW) + 1
+        low = new % _SOCIAL_LOW
+        parts = (area + (area > 665).cast("int"), 3), (F.floor(low / 9999) + 1, 2), (low % 9999 + 1, 4)
+        return F.concat_ws("-", *(F.lpad(part.cast("string"), size, "0") for part, size in parts))
+
     valid = ~found.rlike("^(000|666|9)|-00-|-0000$")
-    return F.when(valid, _in_format(found, permuted_digits(_digits(found), key, "social")))
+    return F.when(valid, _let(permuted(place, F.lit(_SOCIAL_HIGH), F.lit(_SOCIAL_LOW), key, "social"), written))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -145,9 +160,20 @@ def _date(found: Column, key: str) -> Column:
         day = F.date_diff(F.try_to_date(found, pattern), F.lit(_FIRST_DAY).cast("date"))
         return F.when(day.between(0, _DAY_HIGH * _DAY_LOW - 1), F.struct(day.cast("long").alias("day"), F.lit(pattern).alias("pattern")))
 
+    def as_date(day: Column) -> Column:
+        return F.date_add(F.lit(_FIRST_DAY).cast("date"), day.cast("int"))
+
     def moved(date: Column) -> Column:
-        new = permuted(date["day"], F.lit(_DAY_HIGH), F.lit(_DAY_LOW), key, "date")
-        return _let(F.date_add(F.lit(_FIRST_DAY).cast("date"), new.cast("int")), lambda day: F.coalesce(*(
+        # A date is read month first only if it has no other reading. So must its
+        # pseudonym be, or it could equal that of a day written first.
+        month_first = date["pattern"] == "MM/dd/yyyy"
+
+        def turn(day: Column, at: Column) -> Column:
+            settled = (at > 0) & (~month_first | (F.dayofmonth(as_date(day)) > 12))
+            return F.when(settled, day).otherwise(permuted(day, F.lit(_DAY_HIGH), F.lit(_DAY_LOW), key, "date"))
+
+        turns = F.sequence(F.lit(0), F.when(month_first, _MOST_TURNS).otherwise(0))
+        return _let(as_date(F.aggregate(turns, date["day"], turn)), lambda day: F.coalesce(*(
             F.when(date["pattern"] == pattern, F.date_format(day, pattern)) for pattern in _DATE_PATTERNS
         )))
 

@@ -24,8 +24,8 @@ from meterline.llm.boosted_trees import BoostedTrees, train
 
 #: Generated layouts that the trees learn from.
 TRAINING_PAGES = 600
-#: Log odds that a change between page, article and left-out part must gain.
-CHANGE_COST = 2.0
+#: Log odds that an article must gain to begin, and that leaving out a part of it must gain.
+START_COST, CHANGE_COST = 0.5, 2.0
 
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -33,11 +33,15 @@ BLOCKS = frozenset(
 )
 #: Elements without text of their own to show.
 _SKIPPED = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object"
-_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+#: What follows a tag's name. As in browsers, a quote holds a value together only
+#: right after "=". Nothing is matched in two ways, so no letter is read twice.
+_VALUE = r"=\s*+(?:\"[^\"]*+\"|'[^']*+')"
+_ATTRIBUTES = rf"(?:{_VALUE}|[^>])*+"
 #: An svg closed in its own tag is empty; in HTML the others cannot be closed so.
+#: What is not closed at all goes on to the end of the page.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<svg(?=[\s/]){_ATTRIBUTES}/>|<({_SKIPPED})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
-    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:{_VALUE}|/(?!>)|[^>/])*+/>|<({_SKIPPED})(?=[\s/>]){_ATTRIBUTES}(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -89,6 +93,7 @@ class Nodes:
         """Parse a page. Unclosed and stray tags are read as browsers do in
         the usual cases; an unfinished tag at the end is dropped."""
         at = self._open(-1, "page", "")
+        opened: dict[str, list[int]] = {}  # elements around the current place, by tag
         text: list[str] = []
         end, links = 0, 0
 
@@ -100,13 +105,22 @@ class Nodes:
                     self.texts.append((at, joined))
                 text.clear()
 
+        def close(node: int) -> int:
+            """Leave ``node`` and all that is open in it."""
+            inner = at
+            while True:
+                opened[self.tag[inner]].pop()
+                if inner == node:
+                    return self.parent[node]
+                inner = self.parent[inner]
+
         for token in _TOKEN.finditer(html):
             if token.start() > end:
                 text.append(html[end : token.start()])
                 if links:
                     self.link_chars[at] += token.start() - end
             end = token.end()
-            if not token[3]:
+            if not token[3] or not token[5]:
                 continue
             tag = token[3].lower()
             if tag not in BLOCKS:
@@ -117,25 +131,20 @@ class Nodes:
                 continue
             flush()
             if token[2]:
-                node = at
-                while self.depth[node] and self.tag[node] != tag:
-                    node = self.parent[node]
-                if self.depth[node]:
-                    at = self.parent[node]
+                if opened.get(tag):
+                    at = close(opened[tag][-1])
                 continue
             if self.tag[at] == "p":
-                at = self.parent[at]
-            if tag in _CLOSED_BY_SAME:
-                node = at
-                while self.depth[node] and self.tag[node] != tag and self.tag[node] not in _CLOSED_BY_SAME[tag]:
-                    node = self.parent[node]
-                if self.tag[node] == tag:
-                    at = self.parent[node]
+                at = close(at)
+            if tag in _CLOSED_BY_SAME and opened.get(tag):
+                last = opened[tag][-1]  # later elements are deeper ones
+                if all(last > opened[other][-1] for other in _CLOSED_BY_SAME[tag] if opened.get(other)):
+                    at = close(last)
             node = self._open(at, tag, token[4])
             if tag != "hr":
                 at = node
-        rest = html[end:]
-        text.append(re.sub(r"<[a-zA-Z/!][^>]*$", "", rest) if "<" in rest else rest)
+                opened.setdefault(tag, []).append(node)
+        text.append(html[end:])
         flush()
 
 
@@ -187,13 +196,13 @@ def choose(nodes: Nodes, log_odds: np.ndarray) -> np.ndarray:
     yes, no = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
     page, article, left_out = no.copy(), yes.copy(), no.copy()
     for level in reversed(levels):
-        np.add.at(page, parent[level], np.maximum(page[level], article[level] - CHANGE_COST))
+        np.add.at(page, parent[level], np.maximum(page[level], article[level] - START_COST))
         np.add.at(article, parent[level], np.maximum(article[level], left_out[level] - CHANGE_COST))
         np.add.at(left_out, parent[level], left_out[level])
     state = np.zeros(len(parent), np.int8)  # 0 page, 1 article, 2 left out
     for level in levels:
         above = state[parent[level]]
-        starts, stays = article[level] - CHANGE_COST > page[level], article[level] >= left_out[level] - CHANGE_COST
+        starts, stays = article[level] - START_COST > page[level], article[level] >= left_out[level] - CHANGE_COST
         state[level] = np.where(above == 0, starts, np.where((above == 1) & stays, 1, 2))
     return state == 1
 
@@ -234,13 +243,25 @@ def training_page(chance: random.Random) -> str:
             return "<ul>" + "".join(f"<li>{words(2, 25)}</li>" for _ in range(chance.randint(2, 6))) + "</ul>"
         if kind < 0.16:
             return f"<blockquote><p>{words(5, 40)}</p></blockquote>"
+        if kind < 0.22:
+            return f"<div>{words(4, 60)}</div>"
         return f"<p>{words(1, chance.choice([3, 30, 150, 400]))}</p>"
 
-    body = f"<h1>{words(1, 14)}</h1>" + "".join(
+    if chance.random() < 0.15:  # a bare page: some text and nothing else
+        tag = chance.choice(["p", "div"])
+        bare = "".join(f'<{tag} data-part="article">{words(2, 40)}</{tag}>' for _ in range(chance.choice([1, 1, 2, 6])))
+        return bare if chance.random() < 0.5 else f"<html><body>{bare}</body></html>"
+
+    heading = f"<h1>{words(1, 14)}</h1>" if chance.random() < 0.9 else paragraph()
+    body = heading + "".join(
         paragraph() if chance.random() > 0.05 else aside() for _ in range(chance.choice([0, 1, 3, 8, 25]))
     )
     tag, name = named("article article main div div section", "content post-content article-body entry-content story main-text")
-    parts = [f'<{tag}{name} data-part="article">{body}</{tag}>']
+    plain = chance.random()  # some sites have names that say nothing, and some no element round the article
+    if plain < 0.2:
+        tag, name = "div", chance.choice(["", f' class="{words(1, 1)[:-1]}"'])
+    whole_page = plain < 0.08
+    parts = [body if whole_page else f'<{tag}{name} data-part="article">{body}</{tag}>']
     for make, likely in ((aside, 0.6), (aside, 0.3)):
         if chance.random() < likely:
             parts.insert(chance.randint(0, len(parts)), make())
@@ -255,7 +276,7 @@ def training_page(chance: random.Random) -> str:
         parts.insert(0, other("header div", "header site-header", f"<p>{words(1, 8)}</p>"))
     if chance.random() < 0.9:
         parts.append(other("footer div", "footer site-footer", words(3, 50)))
-    return "<html><body>" + "".join(parts) + "</body></html>"
+    return f"<html><body{' data-part="article"' if whole_page else ""}>" + "".join(parts) + "</body></html>"
 
 
 @lru_cache(maxsize=1)

@@ -64,6 +64,7 @@ class ItemFinder:
             if not (item := normal_form(text)):
                 continue
             budget = int(error_rate * len(item))
+            item = f" {item} "  # whole words only
             edges = [len(item) * i // (budget + 1) for i in range(budget + 2)]
             for start, end in zip(edges, edges[1:], strict=False):
                 pieces.setdefault(item[start:end], []).append((len(self._items), end))
@@ -77,7 +78,7 @@ class ItemFinder:
     def find(self, text: str | None) -> list[tuple[int, int, str]]:
         """Each item found in a text, once: its id, distance and the part
         of the text (in normal form) where it is nearest."""
-        text = normal_form(text)
+        text = f" {normal_form(text)} "
         starts: dict[int, set[int]] = {}
         if self._items:
             for last, places in self._pieces.iter(text):
@@ -88,7 +89,7 @@ class ItemFinder:
             item_id, item, budget = self._items[at]
             exact = text.find(item)
             if exact >= 0:
-                found.append((item_id, 0, item))
+                found.append((item_id, 0, item.strip()))
                 continue
             best, checked = (budget + 1, 0), -len(text)
             for begin in sorted(begins):
@@ -98,7 +99,7 @@ class ItemFinder:
                 distance, end = least_distance(item, text[low : begin + len(item) + 2 * budget])
                 best, checked = min(best, (distance, low + end)), begin
             if best[0] <= budget:
-                found.append((item_id, best[0], text[max(0, best[1] - len(item)) : best[1]]))
+                found.append((item_id, best[0], text[max(0, best[1] - len(item)) : best[1]].strip()))
         return found
 
 
@@ -132,7 +133,8 @@ def find_benchmark_items(
     """Every pair of a document and a benchmark item found in it: ``doc_id``,
     ``item_id``, ``distance`` in characters and the ``matched`` text.
 
-    Case, punctuation and line breaks do not count. Null and empty texts
+    Case, punctuation and line breaks do not count, and items are not found
+    inside words. Null and empty texts
     match nothing; repeated documents are reported as often as they occur,
     repeated items once. An empty benchmark gives no rows.
     """

@@ -141,17 +141,27 @@ def score_measured(measured: DataFrame, model: QualityModel) -> DataFrame:
     return measured.select("doc_id", *STATISTICS).mapInArrow(compute, "doc_id long, score double")
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    """The statistics, written once because fitting and scoring read them."""
-    path = scratch_path(docs.sparkSession, "text-statistics")
-    found = measure(docs)
-    found.write.parquet(path)
-    return docs.sparkSession.read.schema(found.schema).parquet(path)
+def _stored(measured: DataFrame) -> DataFrame:
+    """The statistics, written once because several steps read them."""
+    path = scratch_path(measured.sparkSession, "text-statistics")
+    measured.write.parquet(path)
+    return measured.sparkSession.read.schema(measured.schema).parquet(path)
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents, with all their columns, that score at least 0.5."""
-    model = fit_quality(_measured(docs), labels)
+def keep_good_documents(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label: str = "quality"
+) -> DataFrame:
+    """The documents, with all their columns, that score at least 0.5.
+
+    Only labelled documents are measured for learning. An empty table stays
+    empty, whatever the labels.
+    """
+    if docs.isEmpty():
+        return docs
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").cast("long").alias("__labelled"))
+    labelled = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    labelled = labelled.where(~is_held_out()).join(known, F.col("doc_id") == F.col("__labelled"), "left_semi")
+    model = fit_quality(_stored(measure(labelled)), labels, label)
     place = docs.columns.index(text_column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +174,11 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, text_column: str = "
 
 def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn quality from the labels and score all documents. Null and empty
-    texts are scored like any other; repeated rows are scored each."""
-    measured = _measured(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    model = fit_quality(measured, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    scored = score_measured(measured, model)
+    texts are scored like any other; repeated rows are scored each, and an
+    empty table gives no rows."""
+    measured = _stored(measure(spark.read.parquet(f"{tables_dir}/documents.parquet")))
+    if measured.isEmpty():
+        scored = measured.select("doc_id", F.lit(0.0).alias("score"))
+    else:
+        scored = score_measured(measured, fit_quality(measured, spark.read.parquet(f"{tables_dir}/labels.parquet")))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

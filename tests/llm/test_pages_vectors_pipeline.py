@@ -50,6 +50,19 @@ def test_main_text_of_unseen_layouts():
     assert np.mean(right) > 0.98
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<p>one <b data-x=it's>two</b> three</p><p>it's four</p>", "one two three\nit's four"),
+    ('<p title="x"">first words</p><p title=\'a>b\'>a < b</p>', "first words\na < b"),
+    ("<div><span>One sentence in a plain page.</span></div>", "One sentence in a plain page."),
+    ("<html><body><h1>Title here</h1><p>Only one short line.</p></body></html>", "Title here\nOnly one short line."),
+    ("<body><div class='x12'><a href='/'>Home</a> <a href='/n'>News</a> <a href='/c'>Contact</a></div><div class='q7'><h2>A day out</h2>"
+     "<p>We went to the sea, and it was cold.</p><p>Then we had soup, bread and a long talk about it.</p></div></body>",
+     "A day out\nWe went to the sea, and it was cold.\nThen we had soup, bread and a long talk about it."),
+])
+def test_main_text_of_pages_in_other_styles(page, text):
+    assert main_text.extract([page], main_text.trained_trees()) == [text]
+
+
 def test_archive_round_trip(spark):
     big, other = "é" * 700, "x" * 1000
     rows = [

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.llm import near_copies, packing, pseudonyms, quality, shared_passages, token_files
-from meterline.llm.decontamination import drop_contaminated, find_benchmark_items, least_distance
+from meterline.llm.decontamination import ItemFinder, drop_contaminated, find_benchmark_items, least_distance
 from meterline.llm.elias_fano import SortedNumbers
 from meterline.llm.tokens import encoder, tokenizer_file
 from meterline.session import scratch_path
@@ -212,6 +212,43 @@ def test_least_distance_matches_the_plain_algorithm():
         assert least_distance(pattern, text)[0] == min(row)
 
 
+def test_fingerprints_match_a_plain_simhash(rows):
+    from xxhash import xxh64
+
+    for _, text in [*rows, (0, "Ab\x1cc d\x85e É"), (0, "a b c a b c a b c")]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+        assert near_copies.fingerprint(text, 3) == expected
+
+
+def test_items_are_found_as_a_plain_search_finds_them():
+    chance = random.Random(9)
+    for _ in range(150):
+        item = " ".join("".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(chance.randint(1, 12)))
+        text = " ".join("".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(chance.randint(0, 15)))
+        near = list(item)
+        for _ in range(chance.randint(0, 3)):
+            near[chance.randrange(len(near))] = chance.choice(["", "a", "bb"])
+        text += chance.choice(["", " ", "a"]) + "".join(near) + chance.choice(["", " b", "b"])
+        text = " ".join(text.split())
+        pattern, row = f" {item} ", [0] * (len(text) + 3)
+        for i, letter in enumerate(pattern, 1):
+            last, row = row, [i]
+            for j, other in enumerate(f" {text} ", 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (letter != other)))
+        budget = int(0.1 * len(item))
+        found = ItemFinder(((1, item),), 0.1).find(text)
+        assert [match[:2] for match in found] == ([(1, min(row))] if min(row) <= budget else []), (item, text)
+
+
+def test_items_are_not_found_inside_words(spark):
+    docs = spark.createDataFrame([(1, "He will start in 1945."), (2, "Modern ART, then.")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "art")], "item_id long, text string")
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [1]
+
+
 def test_benchmark_items_are_found_with_few_edits(spark, docs, nothing):
     item, other = _passage(21, 40), _passage(22, 40)
     edited = item[:50] + "zz" + item[51:]
@@ -249,6 +286,36 @@ def test_pseudonyms_keep_format_and_links(spark, nothing):
     assert pseudonyms.pseudonymise(nothing, "key").count() == 0
 
 
+def test_pseudonyms_never_merge_values(spark):
+    # Made-up numbers: the days of three years in both written orders, and social security numbers.
+    days = [f"{d:02}/{m:02}/{y}" for y in (1999, 2000, 2001) for m in range(1, 13) for d in range(1, 29)] + [f"{m:02}/{d:02}/{y}" for y in (1999, 2000, 2001) for m in range(1, 13) for d in range(13, 29)]
+    numbers = [f"{area:03}-{group:02}-{serial:04}" for area in (1, 665, 667, 899) for group in (1, 99) for serial in (1, 5000, 9999)]
+    found = [row.text for row in pseudonyms.pseudonymise(spark.createDataFrame([(text,) for text in days + numbers], "text string").coalesce(1), "key").collect()]
+    assert len(set(found)) == len(days) + len(numbers)
+    assert not any(re.search("^(000|666|9)|-00-|-0000$", number) for number in found[len(days) :]) and not set(numbers) & set(found)
+
+
+def test_scores_compare_two_normal_densities():
+    chance = np.random.default_rng(1)
+    means, spreads = chance.normal(size=(2, 9)), [np.cov(chance.normal(size=(9, 40))) for _ in range(2)]
+    factors = np.array([np.linalg.inv(np.linalg.cholesky(spread)) for spread in spreads])
+    constants = np.array([np.log(weight) - np.linalg.slogdet(spread)[1] / 2 for weight, spread in zip((3, 5), spreads, strict=True)])
+    rows = chance.normal(size=(20, 9))
+    density = [np.log(w) - np.linalg.slogdet(s)[1] / 2 - np.einsum("ij,jk,ik->i", rows - m, np.linalg.inv(s), rows - m) / 2 for w, m, s in zip((3, 5), means, spreads, strict=True)]
+    assert quality.QualityModel(means, factors, constants).scores(rows) == pytest.approx(1 / (1 + np.exp((density[0] - density[1]) / 9)))
+
+
+def test_good_documents_by_other_columns(spark, data_root, tmp_path):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    kept = {row.doc_id for row in quality.keep_good_documents(docs, labels).collect()}
+    other = docs.select("doc_id", F.col("text").alias("body"), F.lit("x").alias("text"), F.lit(0).alias("score"))
+    found = quality.keep_good_documents(other, labels, text_column="body")
+    assert found.columns == other.columns and {row.doc_id for row in found.collect()} == kept and 0 < len(kept) < docs.count()
+    docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert quality.run_quality(spark, str(tmp_path)).count() == quality.keep_good_documents(docs.limit(0), labels).count() == 0
+
+
 def test_quality_predicts_held_out_labels(spark, data_root):
     tables = f"{data_root}/sf0.1"
     scored = quality.run_quality(spark, tables)

@@ -6,6 +6,8 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from meterline.llm import main_text, neighbours, web_archive
 from meterline.session import scratch_path
@@ -125,6 +127,33 @@ def test_every_vector_can_be_found(spark, count):
     assert neighbours.nearest(frame, neighbours.F.col("vec_id") == 0, wanted=count).count() == count - 1
 
 
+def test_a_share_of_the_lists_finds_most_neighbours(spark, monkeypatch):
+    """Recall stays where it is wanted while a larger table compares a smaller
+    share of its vectors; a third of them are copies of one vector."""
+    chance, shares = np.random.default_rng(5), []
+    places = chance.normal(size=(40, 24))
+    compared = []
+    probes = neighbours._probes
+    monkeypatch.setattr(neighbours, "_probes", lambda placed, ids, units, centres, wanted: compared.append((probes(placed, ids, units, centres, wanted), len(centres))) or compared[-1][0])
+    for count in (1500, 15_000):
+        rows = places[chance.integers(0, 40, count)] + chance.normal(0, 0.6, (count, 24))
+        rows[chance.random(count) < 0.33] = rows[0]
+        units = rows / np.linalg.norm(rows, axis=1)[:, None]
+        frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>").repartition(4)
+        found = {}
+        for row in neighbours.nearest(frame, F.col("vec_id") % 50 == 7).collect():
+            found.setdefault(row.query_id, []).append((row.rank, row.vec_id))
+        hits = 0
+        for at in range(7, count, 50):
+            near = np.round(units @ units[at], 12)
+            near[at] = -2
+            hits += len(set(np.lexsort((np.arange(count), -near))[:5].tolist()) & {vec_id for _, vec_id in found[at]})
+            assert sorted(rank for rank, _ in found[at]) == [1, 2, 3, 4, 5]
+        assert hits >= 0.9 * 5 * len(range(7, count, 50))
+        shares.append(compared[-1][0] / compared[-1][1])
+    assert shares[1] < shares[0] < 0.5
+
+
 def test_nearest_of_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [2.0, 2.0]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]), (7, [None, 1.0]), (8, [1.0]), (None, [1.0, 0.0]), (2, [2.0, 2.0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")

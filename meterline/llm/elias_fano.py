@@ -53,20 +53,27 @@ class SortedNumbers:
         lows = bits.reshape(len(high), self.low_bits).astype(np.int64) << np.arange(self.low_bits)
         return (high << self.low_bits) + lows.sum(axis=1)
 
-    def select(self, i: int) -> int:
-        """Number ``i``, from the bits between two samples."""
-        if not 0 <= i < self.size:
-            raise IndexError(i)
-        sample = i // SAMPLE_EVERY
-        start = int(self.samples[sample])
-        end = int(self.samples[sample + 1]) if sample + 1 < len(self.samples) else 8 * len(self.high)
+    def part(self, first: int, last: int) -> np.ndarray:
+        """The numbers from ``first`` to before ``last``, from the bits between
+        the samples around them."""
+        if not 0 <= first <= last <= self.size:
+            raise IndexError((first, last))
+        if first == last:
+            return np.zeros(0, np.int64)
+        before, after = first // SAMPLE_EVERY, (last - 1) // SAMPLE_EVERY + 1
+        start = int(self.samples[before])
+        end = int(self.samples[after]) if after < len(self.samples) else 8 * len(self.high)
         ones = np.flatnonzero(np.unpackbits(self.high[start // 8 : -(-end // 8)], bitorder="little")[start % 8 :])
-        return int(self._join(np.array([start + ones[i % SAMPLE_EVERY] - i]), i)[0])
+        places = start + ones[first - before * SAMPLE_EVERY : last - before * SAMPLE_EVERY]
+        return self._join(places - np.arange(first, last), first)
+
+    def select(self, i: int) -> int:
+        """Number ``i``."""
+        return int(self.part(i, i + 1)[0])
 
     def decode(self) -> np.ndarray:
         """All numbers."""
-        places = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        return self._join(places - np.arange(self.size), 0)
+        return self.part(0, self.size)
 
     def to_bytes(self) -> bytes:
         head = _HEAD.pack(self.size, self.low_bits, len(self.high), len(self.low), len(self.samples))

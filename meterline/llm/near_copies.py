@@ -205,7 +205,13 @@ def keep_first_copies(
     groups = near_copy_groups(docs, shingle_words, max_distance, id_column, text_column)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__first")).distinct()
     kept = docs.join(first, docs[id_column].cast("long").eqNullSafe(first["__first"]), "left_semi")
-    return kept.dropDuplicates([id_column, text_column])
+    ids = docs.groupBy(F.col(id_column).cast("long").alias("__again")).count()
+    repeated = ids.where(F.col("count") > 1).select("__again")
+    if repeated.isEmpty():
+        return kept
+    is_repeated = kept[id_column].cast("long").eqNullSafe(repeated["__again"])  # only these rows' texts are compared
+    once = kept.join(repeated, is_repeated, "left_semi").dropDuplicates([id_column, text_column])
+    return kept.join(repeated, is_repeated, "left_anti").union(once)
 
 
 def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

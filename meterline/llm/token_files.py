@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import struct
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,31 +89,37 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_pylist()):
             doc_ids, ends = read_boundaries(shard["docs_path"])
-            ends = ends.decode()
-            starts, width, at = np.concatenate([[0], ends[:-1]]), shard["id_bytes"], 0
+            width, at, start = shard["id_bytes"], 0, 0
             with open_file(shard["ids_path"]) as file:
-                while at < len(ends):
-                    to = max(at + 1, int(np.searchsorted(ends, starts[at] + _READ_BYTES // width, "right")))
-                    data = file.read_at(int(ends[to - 1] - starts[at]) * width, int(starts[at]) * width)
+                while at < ends.size:
+                    # The documents that end within one read, or the next one if it is longer.
+                    to = max(at + 1, bisect_right(range(ends.size), start + _READ_BYTES // width, at, key=ends.select))
+                    own_ends = ends.part(at, to) - start
+                    data = file.read_at(int(own_ends[-1]) * width, start * width)
                     tokens = np.frombuffer(data, f"<u{width}").astype("<u4").tobytes()
-                    own = [tokens[4 * a : 4 * b] for a, b in zip(starts[at:to] - starts[at], ends[at:to] - starts[at], strict=True)]
-                    columns = [
-                        pa.array(doc_ids[at:to], pa.int64()), pa.array(starts[at:to] + shard["first"]),
-                        pa.array(ends[at:to] - starts[at:to]), pa.array(own, pa.binary()),
-                    ]
+                    own_starts = np.concatenate([[0], own_ends[:-1]])
+                    own = [tokens[4 * a : 4 * b] for a, b in zip(own_starts, own_ends, strict=True)]
+                    columns = [pa.array(doc_ids(at, to), pa.int64()), pa.array(own_starts + start + shard["first"]), pa.array(own_ends - own_starts), pa.array(own, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, _names(_DOCUMENT))
-                    at = to
+                    at, start = to, start + int(own_ends[-1])
 
     return shards.repartition(max(1, shards.count())).mapInArrow(read, _DOCUMENT)
 
 
-def read_boundaries(docs_path: str) -> tuple[list[int | None], SortedNumbers]:
-    """The document ids of a shard and where each document ends in it."""
+def read_boundaries(docs_path: str) -> tuple[Callable[[int, int], list[int | None]], SortedNumbers]:
+    """The ids of some of a shard's documents, given the first place and the one
+    after the last; and where each document ends in it. Both stay as they
+    are stored until some part is asked for."""
     with open_file(docs_path) as file:
         data = file.read()
     without_id, first = struct.unpack_from(_DOCS_HEAD, data)
     known, at = SortedNumbers.from_bytes(data, struct.calcsize(_DOCS_HEAD))
-    return [None] * without_id + (known.decode() + first).tolist(), SortedNumbers.from_bytes(data, at)[0]
+
+    def doc_ids(start: int, end: int) -> list[int | None]:
+        own = known.part(max(0, start - without_id), max(0, end - without_id))
+        return [None] * (end - start - len(own)) + (own + first).tolist()
+
+    return doc_ids, SortedNumbers.from_bytes(data, at)[0]
 
 
 def _names(schema: str) -> list[str]:

@@ -114,8 +114,9 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     last = keyed.groupBy("digest").agg(F.max("page_id").alias("last"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
     revisits = keyed.join(last, "digest").select("page_id", "digest", "last").distinct()
     digest = F.when(F.octet_length("html") >= SHARED_FROM_BYTES, F.sha1("html"))
+    # A merge join brings rows that repeat an id and its payload into one task.
     joined = own.join(
-        revisits.withColumnRenamed("page_id", "of"), F.col("page_id").eqNullSafe(F.col("of")) & (digest == F.col("digest")), "left"
+        revisits.withColumnRenamed("page_id", "of").hint("merge"), F.col("page_id").eqNullSafe(F.col("of")) & (digest == F.col("digest")), "left"
     ).select("page_id", "url", "html", "last")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

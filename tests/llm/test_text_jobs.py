@@ -83,6 +83,7 @@ def test_sorted_numbers_round_trip(numbers):
     stored, _ = SortedNumbers.from_bytes(SortedNumbers.encode(np.array(numbers, np.int64)).to_bytes())
     assert stored.decode().tolist() == numbers
     assert [stored.select(i) for i in range(len(numbers))] == numbers
+    assert all(stored.part(i, j).tolist() == numbers[i:j] for i in range(0, len(numbers) + 1, 97) for j in range(i, len(numbers) + 1, 101))
 
 
 def test_token_files_round_trip(spark, docs, rows, nothing, tokenizer):

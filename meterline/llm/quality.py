@@ -24,6 +24,8 @@ STATISTICS = (
     "log_words", "distinct_words", "repeated_neighbours", "word_length", "upper_case", "digits", "symbols",
     "bare_symbols", "repeated_lines",
 )
+#: At most so many labelled documents are measured to learn which documents to keep.
+TRAINING_DOCUMENTS = 50_000
 #: Share of the covariance that is replaced by its diagonal.
 SHRINKAGE = 0.1
 #: Least variance of a statistic, for those that hardly vary in a class.
@@ -153,14 +155,15 @@ def keep_good_documents(
 ) -> DataFrame:
     """The documents, with all their columns, that score at least 0.5.
 
-    Only labelled documents are measured for learning. An empty table stays
-    empty, whatever the labels.
+    The model learns from up to ``TRAINING_DOCUMENTS`` labelled documents, chosen
+    by a hash of their ids. An empty table stays empty, whatever the labels.
     """
     if docs.isEmpty():
         return docs
-    known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").cast("long").alias("__labelled"))
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").cast("long").alias("__labelled")).where(~is_held_out("__labelled"))
+    known = F.broadcast(known.orderBy(F.xxhash64("__labelled"), "__labelled").limit(TRAINING_DOCUMENTS))
     labelled = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    labelled = labelled.where(~is_held_out()).join(known, F.col("doc_id") == F.col("__labelled"), "left_semi")
+    labelled = labelled.join(known, F.col("doc_id") == F.col("__labelled"), "left_semi")
     model = fit_quality(_stored(measure(labelled)), labels, label)
     place = docs.columns.index(text_column)
 

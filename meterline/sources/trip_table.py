@@ -11,6 +11,8 @@ is stored as its own partition.
 Readers use a view. A change that rewrites the table writes a new one beside
 it and then points the view there, so a reader sees the old rows or the new
 ones, never something between, and a change that stops leaves all as it was.
+Batches and streams can fill the same table. One change runs at a time; loads
+of streams that one program runs wait for each other.
 
 Every new partition gets a folder of its own, so files that an earlier state of
 the table left behind are never read again.
@@ -19,6 +21,7 @@ the table left behind are never read again.
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
@@ -33,6 +36,13 @@ PARTITION_COLUMN = "month"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: The property of a view that names the table with its rows.
 _ROWS_IN = "rows_in"
+#: The property with a condition for the rows of a load that has not finished.
+_UNFINISHED = "unfinished"
+#: Properties with the number of the last batch that each stream has loaded.
+_LOADED_FROM = "loaded_from."
+#: Names the stream's batch that brought a row. Readers do not see this column.
+LOAD_COLUMN = "__load_id"
+_STREAM_LOADS = threading.RLock()
 
 # Type changes a batch may bring into an existing column: only those that
 # lose nothing.
@@ -72,23 +82,40 @@ def _new_files(spark: SparkSession, table: str) -> str:
     return f"{root.rstrip('/')}/{name}_files/{uuid.uuid4().hex}"
 
 
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES {table}").collect()))
+
+
+def _is_view(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "VIEW"
+
+
 def stored_table(spark: SparkSession, table: str) -> str:
     """The table that holds the rows which the view ``table`` shows."""
-    if spark.catalog.getTable(table).tableType != "VIEW":
-        return table
-    return dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES {table}").collect()))[_ROWS_IN]
+    return _properties(spark, table)[_ROWS_IN] if _is_view(spark, table) else table
 
 
-def _show(spark: SparkSession, table: str, stored: str, all_but: str | None = None) -> None:
+def _show(
+    spark: SparkSession, table: str, stored: str, all_but: str | None = None, loaded: dict[str, str] | None = None
+) -> None:
     """Let the view ``table`` show the rows of ``stored``, in one catalog update.
-    Rows for which the condition ``all_but`` is true are hidden."""
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+
+    Rows for which the condition ``all_but`` is true are hidden. The same update
+    notes the batches ``loaded`` from streams and keeps what was noted before.
+    """
+    noted = {}
+    if _is_view(spark, table):
+        noted = {key: value for key, value in _properties(spark, table).items() if key.startswith(_LOADED_FROM)}
+    elif spark.catalog.tableExists(table):
         # A table without a view, as made by other programs, keeps its rows under another name.
         own = _new_name(table)
         spark.sql(f"ALTER TABLE {table} RENAME TO {own}")
         stored = own if stored == table else stored
-    rows = f"SELECT * FROM {stored}" + (f" WHERE NOT ({all_but})" if all_but else "")
-    spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ('{_ROWS_IN}' = '{stored}') AS {rows}")
+    noted |= {_ROWS_IN: stored} | ({_UNFINISHED: all_but} if all_but else {}) | (loaded or {})
+    properties = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in noted.items())
+    columns = f"* EXCEPT ({LOAD_COLUMN})" if LOAD_COLUMN in spark.table(stored).columns else "*"
+    rows = f"SELECT {columns} FROM {stored}" + (f" WHERE NOT ({all_but})" if all_but else "")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ({properties}) AS {rows}")
 
 
 def _new_name(table: str) -> str:
@@ -96,7 +123,7 @@ def _new_name(table: str) -> str:
 
 
 def _refresh(spark: SparkSession, table: str) -> None:
-    for name in {table, stored_table(spark, table)}:
+    for name in (stored_table(spark, table), table):  # the view is read through the table
         spark.catalog.refreshTable(name)
 
 
@@ -145,7 +172,8 @@ def create_or_replace(df: DataFrame, table: str, partition_by: Sequence[str] = (
     """
     spark = df.sparkSession
     stored = _new_name(table)
-    _rebalanced(df, *partition_by).write.format("parquet").partitionBy(*partition_by).saveAsTable(stored)
+    rows = df.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+    _rebalanced(rows, *partition_by).write.format("parquet").partitionBy(*partition_by).saveAsTable(stored)
     _show(spark, table, stored)
 
 
@@ -162,6 +190,8 @@ def _fitted(batch: DataFrame, table: T.StructType) -> DataFrame:
     doubled column and a type that could lose values raise
     :class:`BatchSchemaError`.
     """
+    if LOAD_COLUMN in table.names and LOAD_COLUMN not in batch.columns:
+        batch = batch.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
     table_fields = {f.name.lower(): f for f in table.fields}
     names = [f.name.lower() for f in batch.schema.fields]
     if doubled := sorted({n for n in names if names.count(n) > 1}):
@@ -247,7 +277,8 @@ def replace_rows(spark: SparkSession, table: str, rows: DataFrame, target_file_b
     if target_file_bytes is not None:
         spark.conf.set(key, str(target_file_bytes))
     try:
-        out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(stored).schema.fields])
+        fields = [f for f in spark.table(stored).schema.fields if f.name != LOAD_COLUMN]
+        out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
         if parts:
             create_or_replace(out, table, parts)
         else:
@@ -296,29 +327,63 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def load_batch_once(
-    spark: SparkSession,
-    table: str,
-    batch_id: str | None,
-    batch: DataFrame,
-    batch_column: str = BATCH_COLUMN,
-    partition_by_batch: bool = False,
-) -> bool:
+def _take_out(spark: SparkSession, stored: str, unwanted: str) -> None:
+    """Delete the rows for which a condition is true. Only months that have
+    such rows are written anew."""
+    rows = spark.table(stored)
+    months = {row[0] for row in rows.where(unwanted).select(PARTITION_COLUMN).distinct().collect()}  # a row per month
+    if not months:
+        return
+    _, folders = _staged(spark, rows.where(in_months(months)).where(f"NOT ({unwanted})"), stored)
+    for month in months:
+        if month in folders:
+            spark.sql(f"ALTER TABLE {stored} {_month_clause(month)} SET LOCATION {sql_text(folders[month])}")
+        else:
+            spark.sql(f"ALTER TABLE {stored} DROP {_month_clause(month)}")
+    spark.catalog.refreshTable(stored)
+
+
+def _clear_unfinished(spark: SparkSession, table: str) -> None:
+    """Delete what a load that was stopped has left in the table."""
+    if left := _properties(spark, table).get(_UNFINISHED):
+        _take_out(spark, stored_table(spark, table), left)
+
+
+def _append_hidden(spark: SparkSession, table: str, rows: DataFrame, own: str, loaded: dict[str, str] | None = None) -> None:
+    """Append rows, which are those for which the condition ``own`` is true.
+    Readers see none of them until all are there."""
+    _show(spark, table, stored_table(spark, table), all_but=own)
+    append_batch(spark, rows, table)
+    _show(spark, table, stored_table(spark, table), loaded=loaded)
+    _refresh(spark, table)
+
+
+def _is_batch(column: str, batch_id: str | None) -> str:
+    return f"`{column}` <=> {'NULL' if batch_id is None else sql_text(batch_id)}"
+
+
+def _ready_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Create a missing table for such rows, without any, so that the first load is like all others."""
+    if not spark.catalog.tableExists(table):
+        create_or_replace(rows.limit(0), table)
+    if (have := _partition_columns(spark, stored_table(spark, table))) != [PARTITION_COLUMN]:
+        raise BatchSchemaError(f"table {table} is partitioned by {have}, not by month")
+    _refresh(spark, table)
+
+
+def load_batch_once(spark: SparkSession, table: str, batch_id: str | None, batch: DataFrame) -> bool:
     """Load one batch into ``table`` unless it is already recorded as loaded.
 
-    ``batch_column`` names the column that carries the batch id, which is
-    null for the rows that belong to no batch. The batch is
-    recorded in a ledger table kept next to the trip table only after its
-    write has committed, and until then readers see none of it. Rows of the
-    batch that are in the table without being recorded come from a load that
-    was stopped, and are replaced; rows of other batches are never touched.
-    Returns whether the batch was written.
-
-    A missing table is created, partitioned by month. With
-    ``partition_by_batch`` it is partitioned by month and batch, which suits
-    many small batches: a repeated load then replaces only its own
-    partitions. A table with other partition columns raises
-    :class:`BatchSchemaError`.
+    The column ``source_batch`` gets the batch id, which is null for the rows
+    that belong to no batch. The batch is recorded in a ledger table kept next
+    to the trip table only after its write has committed, and until then readers
+    see none of it. Rows of the batch that are in the table without being
+    recorded come from a load that was stopped, or from a stream, and are
+    replaced; rows of other batches are never touched. Returns whether the batch
+    was written.
+
+    A missing table is created, partitioned by month. A table with other
+    partition columns raises :class:`BatchSchemaError`.
     """
     ledger = _ledger(table)
     if not spark.catalog.tableExists(ledger):
@@ -328,33 +393,44 @@ def load_batch_once(
     spark.catalog.refreshTable(ledger)
     if spark.table(ledger).where(F.col("batch_id").eqNullSafe(batch_id)).limit(1).count() > 0:
         return False
-    rows = batch.withColumn(batch_column, F.lit(batch_id).cast("string"))
-    layout = [PARTITION_COLUMN, batch_column] if partition_by_batch else [PARTITION_COLUMN]
-    if not spark.catalog.tableExists(table):
-        # Create the table empty first, so the first load is like any other.
-        create_or_replace(rows.limit(0), table, layout)
-    if (have := _partition_columns(spark, stored_table(spark, table))) != layout:
-        raise BatchSchemaError(f"table {table} is partitioned by {have}, not by {layout}")
-    if partition_by_batch:
-        overwrite_partitions(spark, table, rows)
-    else:
-        own = F.col(batch_column).eqNullSafe(F.lit(batch_id))
-        _refresh(spark, table)
-        stored = spark.table(stored_table(spark, table))
-        if stored.where(own).limit(1).count() > 0:
-            replace_rows(spark, table, stored.where(~own))
-        hidden = f"`{batch_column}` <=> {'NULL' if batch_id is None else sql_text(batch_id)}"
-        _show(spark, table, stored_table(spark, table), all_but=hidden)
-        append_batch(spark, rows, table)
-        _show(spark, table, stored_table(spark, table))
+    rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("string"))
+    _ready_table(spark, table, rows)
+    _clear_unfinished(spark, table)
+    own = _is_batch(BATCH_COLUMN, batch_id)
+    _take_out(spark, stored_table(spark, table), own)
+    _append_hidden(spark, table, rows, own)
     spark.createDataFrame([(batch_id,)], "batch_id string").withColumn(
         "loaded_at", F.current_timestamp()
     ).write.insertInto(ledger)
-    _refresh(spark, table)
     spark.catalog.refreshTable(ledger)
     return True
 
 
+def load_from_stream(spark: SparkSession, table: str, stream: str, number: int, batch: DataFrame) -> bool:
+    """Append a stream's batch to ``table`` unless it is there already.
+
+    A stream numbers its batches in ascending order, and repeats one only if
+    it was stopped before the next. The catalog update that lets readers see a
+    batch also notes its number, so a batch is either complete and noted, or
+    hidden and loaded again. Batches bring no columns and partitions of their
+    own, so the table may be one that other jobs fill too. A missing table is
+    created. Returns whether the batch was written.
+    """
+    with _STREAM_LOADS:
+        _ready_table(spark, table, batch)
+        last = _properties(spark, table).get(_LOADED_FROM + stream)
+        if last is not None and number <= int(last):
+            return False
+        _clear_unfinished(spark, table)
+        if LOAD_COLUMN not in spark.table(stored_table(spark, table)).columns:  # made by another program
+            _show(spark, table, stored_table(spark, table))
+            spark.sql(f"ALTER TABLE {stored_table(spark, table)} ADD COLUMNS ({LOAD_COLUMN} string)")
+        load_id = f"{stream}-{number}"
+        rows = batch.withColumn(LOAD_COLUMN, F.lit(load_id))
+        _append_hidden(spark, table, rows, _is_batch(LOAD_COLUMN, load_id), {_LOADED_FROM + stream: str(number)})
+    return True
+
+
 def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Write the partitions that ``rows`` have and leave all others alone."""
     stored = stored_table(spark, table)

@@ -253,21 +253,15 @@ def run_streaming_dedupe_trips(
 
 # --- ingest into the month-partitioned table --------------------------------
 
-INGEST_COLUMN = "ingest_batch"
-
-
 def start_table_ingest(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Append each micro-batch to ``table`` (partitioned by month, then by
-    micro-batch) with :func:`meterline.sources.trip_table.load_batch_once`,
-    so a replayed micro-batch is skipped or replaces its own partitions. Loads
-    are recorded per checkpoint, so several streams can fill one table."""
+    """Append each micro-batch once to the trip table ``table``, which batch
+    jobs and other streams may fill too
+    (:func:`meterline.sources.trip_table.load_from_stream`). What is loaded
+    is noted per checkpoint."""
     stream_id = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{stream_id}-{batch_id:012d}"
-        tt.load_batch_once(
-            batch.sparkSession, table, load_id, tt.with_month(batch), batch_column=INGEST_COLUMN, partition_by_batch=True
-        )
+        tt.load_from_stream(batch.sparkSession, table, stream_id, batch_id, tt.with_month(batch))
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)

@@ -157,7 +157,7 @@ def test_batch_loaded_once_even_after_partial_write(spark):
     assert tt.load_batch_once(spark, table, "2023-01", b1)
     # A stop after writing part of batch 2023-02 but before recording it.
     partial = b2.limit(1).withColumn("source_batch", F.lit("2023-02"))
-    partial.select(*spark.table(table).columns).write.insertInto(tt.stored_table(spark, table))
+    tt.append_batch(spark, partial, table)
     assert tt.load_batch_once(spark, table, "2023-02", b2)
     assert not tt.load_batch_once(spark, table, "2023-02", b2)
     rows = sorted((r.month, r.source_batch, r.fare_amount) for r in tt.read_table(spark, table).collect())

@@ -23,11 +23,16 @@ def enrich_new_batches(spark: SparkSession, table: str, zones: DataFrame, enrich
     lacks, and append them there.
 
     A batch's rows are new wherever they fall, also in months enriched
-    before. Trips without a batch count as one more. Each batch is recorded once it is written, so a run repeated
+    before. Trips without a batch count as one more. Which batches are new is
+    read from the records of the batches loaded into either table, not from
+    their rows. Each batch is recorded once it is written, so a run repeated
     after a stop adds nothing twice. Returns the batches added.
     """
+    new = tt.loaded_batches(spark, table).select("batch_id")
+    if spark.catalog.tableExists(enriched):
+        new = new.exceptAll(tt.loaded_batches(spark, enriched).select("batch_id"))
+    batches = [row[0] for row in new.orderBy("batch_id").collect()]  # one per batch file
     trips = tt.read_table(spark, table)
-    batches = [row[0] for row in trips.select("source_batch").distinct().orderBy("source_batch").collect()]  # one per batch file
     return [
         batch
         for batch in batches

@@ -20,13 +20,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 #: Chunks of documents per shuffle partition. There is one range of hashes per
 #: partition, so chunks exchange about as many rows as a shuffle has blocks.
 CHUNKS_PER_PARTITION = 2
+#: Bytes of text per partition at most, on average. More text than the session's
+#: shuffle partitions hold makes more partitions, not larger ones.
+TEXT_PER_PARTITION = 64 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _ANSWER = "chunk long, question int, part int, bits binary"
@@ -207,7 +210,8 @@ def remove_shared_passages(
     are returned, but neither take words from one another.
     """
     spark = docs.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // TEXT_PER_PARTITION))
     chunks, parts = partitions * CHUNKS_PER_PARTITION, partitions
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     chunk = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chunks)).alias("chunk")
@@ -237,12 +241,15 @@ def remove_shared_passages(
         types = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()}
         return pa.table({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(types.items())})
 
+    def by(column: str, rows: DataFrame) -> GroupedData:
+        return rows.repartition(partitions, column).groupBy(column)
+
     grouped = placed.groupBy("chunk")
     blocks = grouped.applyInArrow(ask_blocks, "chunk long, part int, hashes binary, flags binary")
-    shared = blocks.groupBy("part").applyInArrow(_which_are_shared, _ANSWER)
-    windows = grouped.cogroup(shared.groupBy("chunk")).applyInArrow(ask_windows, "chunk long, part int, hashes binary, doc_ids binary")
-    earlier = windows.groupBy("part").applyInArrow(_which_came_earlier, _ANSWER)
-    return grouped.cogroup(shared.union(earlier).groupBy("chunk")).applyInArrow(remove, RESULT)
+    shared = by("part", blocks).applyInArrow(_which_are_shared, _ANSWER)
+    windows = grouped.cogroup(by("chunk", shared)).applyInArrow(ask_windows, "chunk long, part int, hashes binary, doc_ids binary")
+    earlier = by("part", windows).applyInArrow(_which_came_earlier, _ANSWER)
+    return grouped.cogroup(by("chunk", shared.union(earlier))).applyInArrow(remove, RESULT)
 
 
 def run_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -192,6 +192,14 @@ def test_shared_passages_match_brute_force(docs, rows, nothing):
     assert shared_passages.remove_shared_passages(nothing).count() == 0
 
 
+def test_more_text_makes_more_partitions_and_the_same_result(docs, rows, monkeypatch):
+    expected = Counter(map(tuple, shared_passages.remove_shared_passages(docs).collect()))
+    monkeypatch.setattr(shared_passages, "TEXT_PER_PARTITION", sum(len((text or "").encode()) for _, text in rows) // 20)
+    found = shared_passages.remove_shared_passages(docs)
+    assert found.rdd.getNumPartitions() in (20, 21)
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_a_chunk_asks_once_for_a_window_of_many_documents():
     text = _passage(8, 60)
     table = shared_passages.pa.table({"doc_id": [9, 4, 7, 4, None] * 50, "text": [text] * 250})

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from meterline.models import demand, fares, tips
+from meterline.models.features import evenly_dealt
 from meterline.plans import daily
 from meterline.plans.graph import run_zone_flow_pagerank
 from oracle import assert_same_rows, duckdb_rows
@@ -64,6 +65,17 @@ def test_tip_model_beats_zone_mean(spark, sf001):
     assert mae.model <= 0.8 * mae.base, mae
 
 
+def test_more_training_rows_make_more_tasks_not_larger_ones(spark):
+    def largest(n: int) -> int:
+        rows = spark.range(n).selectExpr("id", "id AS unused").coalesce(1)
+        dealt = evenly_dealt(rows, ["id"], rows_per_task=1_000)
+        assert dealt.columns == ["id"] and dealt.count() == n
+        return dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    assert largest(1_000) == 1_000
+    assert largest(50_000) <= 1_100 and largest(200_000) <= 1_100
+
+
 def test_fare_model_beats_training_median(spark, sf001):
     scored = fares.run_fare_estimate_model(spark, sf001)
     rows = fares.fare_rows(fares.files.trip_records(spark, sf001))

@@ -78,3 +78,10 @@ def test_windows_of_zones_run_on_seconds_not_on_trips(tables):
         for i in at:
             below = next(line for line in plan[i + 1 :] if "Window [" not in line and "Project [" not in line)
             assert "Aggregate [" in below
+
+
+def test_running_sums_send_each_trip_once_by_day(tables):
+    """Trips go to the task of their zone and day, and no exchange deals them by second."""
+    plan = _plan(trip_jobs.running_fare_by_zone(tables[0])).splitlines()
+    exchanges = [line for line in plan if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("tpep_pickup_datetime" in line.split("plan_id")[0] for line in exchanges)

@@ -244,4 +244,4 @@ def trip_table_changes(spark: SparkSession, tables_dir: str, database: str | Non
     the third and lost its first month."""
     before = append_trip_batch(spark, tables_dir, database and f"{database}_before")
     after = rolling_table_refresh(spark, tables_dir, database and f"{database}_after")
-    return row_differences(before, after)
+    return row_differences(before, after, blocks=["month", "source_batch"])

@@ -60,6 +60,15 @@ def test_differences_equal_those_of_whole_rows(spark):
         row_differences(old, new.drop("value"))
 
 
+def test_blocks_do_not_change_the_differences(spark):
+    """Block a is the same in another order, b has other copies, null and c are on one side only."""
+    old = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), ("b", 3), ("b", 3), ("b", 4), (None, 5)], "block string, value long")
+    new = spark.createDataFrame([("a", 2), ("a", 1), ("a", 2), ("b", 3), ("b", 4), ("b", 4), ("c", None)], "block string, value long")
+    whole, by_block = (Counter(map(tuple, row_differences(old, new, blocks).collect())) for blocks in ((), ["block"]))
+    assert whole == by_block == Counter([("b", 3, -1), ("b", 4, 1), (None, 5, -1), ("c", None, 1)])
+    assert row_differences(old, old.repartition(3), ["block"]).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_changes_of_the_trip_table_match_duckdb(spark, data_root, folder):
     tables = f"{data_root}/{folder}"

@@ -2,6 +2,7 @@
 
 import pytest
 
+from meterline.operators.differences import row_differences
 from meterline.plans import quality, time_series, trip_jobs, trip_reports
 from meterline.sources import files
 
@@ -85,3 +86,9 @@ def test_running_sums_send_each_trip_once_by_day(tables):
     plan = _plan(trip_jobs.running_fare_by_zone(tables[0])).splitlines()
     exchanges = [line for line in plan if "Exchange hashpartitioning" in line]
     assert exchanges and not any("tpep_pickup_datetime" in line.split("plan_id")[0] for line in exchanges)
+
+
+def test_states_are_compared_by_block_before_rows_are_sent(tables):
+    trips = tables[0]
+    plan = _plan(row_differences(trips, trips.where("source_batch <> '2023-01'"), blocks=["source_batch"]))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan

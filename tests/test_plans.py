@@ -88,6 +88,12 @@ def test_running_sums_send_each_trip_once_by_day(tables):
     assert exchanges and not any("tpep_pickup_datetime" in line.split("plan_id")[0] for line in exchanges)
 
 
+def test_only_suspected_repeats_are_shuffled_when_deduplicating(tables):
+    plan = _plan(quality.distinct_rows(tables[0]))
+    assert "LeftAnti, BuildRight" in plan and "LeftSemi, BuildRight" in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def test_states_are_compared_by_block_before_rows_are_sent(tables):
     trips = tables[0]
     plan = _plan(row_differences(trips, trips.where("source_batch <> '2023-01'"), blocks=["source_batch"]))

@@ -19,7 +19,7 @@ if TYPE_CHECKING:
     from tokenizers import AddedToken
 
 #: Words and word parts remembered per Python worker (about 150 bytes each).
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 _SPACE_RUN = re.compile(r" \s")
 _SPACE = regex.compile(r"\s")
@@ -86,7 +86,7 @@ class IdEncoder:
         self._find_added = regex.compile("|".join(map(_added_pattern, longest_first)))
         self._letters = _byte_letters()
         self._parts = Remembered(self._encode_part)
-        self._words = Remembered(lambda word: self._encode(" " + word))
+        self._words = Remembered(self._encode_word)
 
     def _encode_part(self, part: str) -> bytes:
         if part.isascii() and part.isprintable():
@@ -96,6 +96,10 @@ class IdEncoder:
         ids = [token.id for token in self._merge(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a word after a space; one of letters only is a single part."""
+        return self._parts[" " + word] if word.isascii() and word.isalpha() else self._encode(" " + word)
+
     def _encode(self, text: str) -> bytes:
         return b"".join(map(self._parts.__getitem__, _WORD_PARTS.findall(text)))
 

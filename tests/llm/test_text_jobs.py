@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterline.llm import near_copies, packing, pseudonyms, quality, shared_passages, token_files
 from meterline.llm.decontamination import ItemFinder, drop_contaminated, find_benchmark_items, least_distance
 from meterline.llm.elias_fano import SortedNumbers
-from meterline.llm.tokens import encoder, tokenizer_file
+from meterline.llm.tokens import IdEncoder, encoder, tokenizer_file
 from meterline.session import scratch_path
 
 SCHEMA = "doc_id long, text string, fingerprint string, start int"  # two columns clash with results
@@ -67,6 +67,15 @@ def test_encoder_agrees_with_the_tokenizer(tokenizer):
     assert list(encoder(tokenizer_file()).encode(["a<|endoftext|>b"])) == [np.array([64, 50256, 65], "<u4").tobytes()]
 
 
+def test_new_words_of_letters_are_not_searched_for_parts(tokenizer, monkeypatch):
+    words, searched = IdEncoder(tokenizer_file()), []
+    search = words._encode
+    monkeypatch.setattr(words, "_encode", lambda text: searched.append(text) or search(text))
+    text = "First come plain words, then it's odd été 7b"
+    assert next(words.encode([text])) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert searched == ["First", " words,", " it's", " été", " 7b"]
+
+
 def test_encoder_finds_added_tokens_of_every_kind():
     from tokenizers import AddedToken, Tokenizer
 
